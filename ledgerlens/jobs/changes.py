@@ -98,11 +98,13 @@ def apply_change_set(sectors: DataFrame, companies: DataFrame, facts: dict[str,
         companies.join(gone_sectors, "sector_name", "left_semi").select("symbol"))
     upserts = comp_ch.where(F.col("op").isin("create", "update")).select(
         F.col("key").alias("symbol"), F.col("name").alias("company_name"), "sector_name", "industry")
+    changed = ("company_name", "sector_name", "industry")
     base = companies.join(deleted_syms, "symbol", "left_anti")
-    updated = base.join(upserts, "symbol", "left").select(
+    updated = base.join(upserts.select("symbol", *[F.col(c).alias(f"_new_{c}") for c in changed]),
+                        "symbol", "left").select(
         "symbol",
-        *[F.coalesce(upserts[c], base[c]).alias(c) if c in ("company_name", "sector_name", "industry")
-          else base[c] for c in companies.columns if c != "symbol"])
+        *[F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c) if c in changed else F.col(c)
+          for c in companies.columns if c != "symbol"])
     created = upserts.join(base.select("symbol"), "symbol", "left_anti").join(deleted_syms, "symbol", "left_anti")
     for c in companies.columns:
         if c not in created.columns:
@@ -126,17 +128,17 @@ def apply_change_set(sectors: DataFrame, companies: DataFrame, facts: dict[str,
 
 
 def change_summary(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
-    """Rows per table before and after a change set."""
+    """Rows per table before and after a change set, as one union of per-table counts."""
     parts = []
-    for name, df in after.items():
-        b = before.get(name)
-        nb = b.agg(F.count(F.lit(1)).alias("n")) if b is not None else None
-        na = df.agg(F.count(F.lit(1)).alias("n"))
-        row = na.select(F.lit(name).alias("table_name"),
-                        (nb.select(F.col("n")).scalar() if nb is not None else F.lit(None)).cast("long")
-                        .alias("rows_before"), F.col("n").cast("long").alias("rows_after"))
-        parts.append(row)
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    for side, tables in (("before", before), ("after", after)):
+        for name, df in tables.items():
+            parts.append(df.agg(F.count(F.lit(1)).cast("long").alias("n"))
+                         .select(F.lit(name).alias("table_name"), F.lit(side).alias("side"), "n"))
+    counts = reduce(lambda a, b: a.unionByName(b), parts)
+    return counts.groupBy("table_name").agg(
+        F.sum(F.when(F.col("side") == "before", F.col("n"))).cast("long").alias("rows_before"),
+        F.sum(F.when(F.col("side") == "after", F.col("n"))).cast("long").alias("rows_after"),
+    )
 
 
 __all__ = ["winning_rows"]

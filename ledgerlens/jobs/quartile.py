@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.cleaning import period_order
 from ..functions.ratios import safe_ratio
-from ..operators.stats import minmax, quantile, winsorize
+from ..operators.stats import quantiles, winsorize_and_scale
 from ..plans.warehouse import KEY
 from .common import load
 
@@ -40,8 +40,7 @@ def ratio_features(l_) -> DataFrame:
 
 def scale_ratios(features: DataFrame) -> DataFrame:
     """Winsorize at the 1st and 99th percentiles, min-max scale, invert leverage."""
-    clipped = winsorize(features, RATIOS, 0.01, 0.99)
-    scaled = clipped.select(*KEY, *[minmax(clipped, c).alias(c) for c in RATIOS])
+    scaled = winsorize_and_scale(features.select(*KEY, *RATIOS), RATIOS, 0.01, 0.99)
     return scaled.withColumn("debt_to_equity", F.lit(1.0) - F.col("debt_to_equity"))
 
 
@@ -53,7 +52,7 @@ def score_and_label(scaled: DataFrame) -> DataFrame:
                + F.lit(wgt["leverage"]) * (c("debt_to_equity") + c("equity_ratio")) / 2
                + F.lit(wgt["cash"]) * c("cash_conversion_ratio"))
     s = scaled.select(*KEY, overall.alias("overall_score"))
-    q1, q2, q3 = (quantile(s, "overall_score", p) for p in (0.25, 0.5, 0.75))
+    q1, q2, q3 = (F.lit(q).cast("double") for q in quantiles(s, "overall_score", [0.25, 0.5, 0.75]))
     o = c("overall_score")
     label = (F.when(o >= q3, F.lit("EXCELLENT")).when(o >= q2, F.lit("GOOD")).when(o >= q1, F.lit("AVERAGE"))
              .otherwise(F.lit("WEAK")))

@@ -1,9 +1,10 @@
 """Column statistics: profiles, correlations, standardisation, clipping and scaling.
 
-Global statistics are single-row aggregates referenced as scalar subqueries.
-Catalyst merges scalar subqueries over the same input into one aggregate and
-evaluates it once, so no statistic needs an unpartitioned window, a collect to
-the driver or a join.
+Global statistics are fitted with one single-row aggregate per call: every
+executor combines its partitions into partial buffers and only that one row of
+numbers reaches the driver, whose values are then applied as literals. This
+keeps a chain of fitted steps (clip, then scale, then cut) from nesting each
+earlier step's subqueries inside the later ones' plans.
 """
 
 from __future__ import annotations
@@ -81,39 +82,92 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     return wide.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
 
 
-def zscore(df: DataFrame, col: str) -> Column:
-    """(x - mean) / population deviation over all rows of ``df``; 0 when the deviation is 0."""
-    x = F.col(col).cast("double")
-    mu = df.select(F.avg(x)).scalar()
-    sd = df.select(F.stddev_pop(x)).scalar()
-    return F.when(sd == 0, F.lit(0.0)).otherwise((x - mu) / sd)
+def fit_stats(df: DataFrame, aggs: dict[str, Column]) -> dict:
+    """Evaluate named aggregate expressions over all of ``df`` in one job; a dict of values."""
+    row = df.agg(*[a.alias(n) for n, a in aggs.items()]).first()
+    return row.asDict() if row is not None else {n: None for n in aggs}
+
+
+def _lit(v) -> Column:
+    return F.lit(v).cast("double")
 
 
 def standardize(df: DataFrame, cols: dict[str, str]) -> DataFrame:
-    """Add a z-score column per input column (``cols`` maps input to output name)."""
-    return df.withColumns({dst: zscore(df, src) for src, dst in cols.items()})
+    """Add a z-score column per input column (``cols`` maps input to output name).
 
+    (x - mean) / population deviation over all rows of ``df``; 0 when the deviation is 0.
+    """
+    aggs = {}
+    for i, src in enumerate(cols):
+        x = F.col(src).cast("double")
+        aggs[f"m{i}"], aggs[f"s{i}"] = F.avg(x), F.stddev_pop(x)
+    st = fit_stats(df, aggs)
+    out = {}
+    for i, (src, dst) in enumerate(cols.items()):
+        x = F.col(src).cast("double")
+        mu, sd = st[f"m{i}"], st[f"s{i}"]
+        out[dst] = (F.lit(None).cast("double") if sd is None
+                    else F.lit(0.0) if sd == 0 else (x - _lit(mu)) / _lit(sd))
+    return df.withColumns(out)
+
+
+def scaled(x: Column, lo: float | None, hi: float | None) -> Column:
+    """(x - lo) / (hi - lo); 0 when hi equals lo."""
+    if lo is None or hi is None:
+        return F.lit(None).cast("double")
+    return F.lit(0.0) if hi == lo else (x - _lit(lo)) / _lit(hi - lo)
 
-def minmax(df: DataFrame, col: str) -> Column:
-    """(x - min) / (max - min) over ``df``; 0 for every row when max equals min."""
-    x = F.col(col).cast("double")
-    lo = df.select(F.min(x)).scalar()
-    hi = df.select(F.max(x)).scalar()
-    return F.when(hi == lo, F.lit(0.0)).otherwise((x - lo) / (hi - lo))
 
+def minmax_scale(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Replace each column by (x - min) / (max - min) over all of ``df``; 0 when max equals min."""
+    st = fit_stats(df, {f"{k}{i}": f(F.col(c).cast("double")) for i, c in enumerate(cols)
+                        for k, f in (("lo", F.min), ("hi", F.max))})
+    return df.withColumns({c: scaled(F.col(c).cast("double"), st[f"lo{i}"], st[f"hi{i}"])
+                           for i, c in enumerate(cols)})
 
-def quantile(df: DataFrame, col: str, p: float, exact: bool = True) -> Column:
-    """The ``p`` quantile of a column as a scalar subquery (linear interpolation when exact)."""
+
+def quantiles(df: DataFrame, col: str, ps: list[float], exact: bool = True) -> list[float | None]:
+    """The ``ps`` quantiles of a column (linear interpolation at p x (n - 1) when exact)."""
     x = F.col(col).cast("double")
-    agg = F.percentile(x, p) if exact else F.percentile_approx(x, p, APPROX_ACCURACY)
-    return df.select(agg.cast("double")).scalar()
+    agg = F.percentile(x, ps) if exact else F.percentile_approx(x, ps, APPROX_ACCURACY)
+    got = fit_stats(df, {"q": agg})["q"]
+    return list(got) if got is not None else [None] * len(ps)
+
+
+def clip(x: Column, lo: float | None, hi: float | None) -> Column:
+    if lo is None or hi is None:
+        return x
+    return F.when(x.isNull(), x).when(x < _lit(lo), _lit(lo)).when(x > _lit(hi), _lit(hi)).otherwise(x)
+
+
+def winsorize_and_scale(df: DataFrame, cols: list[str], lower: float = 0.01, upper: float = 0.99
+                        ) -> DataFrame:
+    """Clip each column to its own ``lower``/``upper`` quantiles, then min-max scale the clipped values.
+
+    Clipping is monotone, so the clipped minimum and maximum are the clipped raw
+    minimum and maximum: quantiles and extremes come from one aggregate.
+    """
+    aggs = {}
+    for i, c in enumerate(cols):
+        x = F.col(c).cast("double")
+        aggs[f"q{i}"], aggs[f"lo{i}"], aggs[f"hi{i}"] = F.percentile(x, [lower, upper]), F.min(x), F.max(x)
+    st = fit_stats(df, aggs)
+    out = {}
+    for i, c in enumerate(cols):
+        q = st[f"q{i}"]
+        qlo, qhi = (q[0], q[1]) if q is not None else (None, None)
+        lo = None if st[f"lo{i}"] is None else min(max(st[f"lo{i}"], qlo), qhi)
+        hi = None if st[f"hi{i}"] is None else min(max(st[f"hi{i}"], qlo), qhi)
+        out[c] = scaled(clip(F.col(c).cast("double"), qlo, qhi), lo, hi)
+    return df.withColumns(out)
 
 
 def winsorize(df: DataFrame, cols: list[str], lower: float = 0.01, upper: float = 0.99) -> DataFrame:
     """Clip each column to its own global ``lower`` and ``upper`` quantiles; NULLs stay NULL."""
+    st = fit_stats(df, {f"q{i}": F.percentile(F.col(c).cast("double"), [lower, upper])
+                        for i, c in enumerate(cols)})
     out = {}
-    for c in cols:
-        lo, hi = quantile(df, c, lower), quantile(df, c, upper)
-        x = F.col(c).cast("double")
-        out[c] = F.when(x.isNull(), x).when(x < lo, lo).when(x > hi, hi).otherwise(x)
+    for i, c in enumerate(cols):
+        q = st[f"q{i}"]
+        out[c] = clip(F.col(c).cast("double"), *(q if q is not None else (None, None)))
     return df.withColumns(out)

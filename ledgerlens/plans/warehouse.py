@@ -296,8 +296,8 @@ class WarehouseLoad:
         return cash_flow_fact(self.winners("cashflow"))
 
     def fact(self, table: str) -> DataFrame:
-        return {"profitandloss": self.profit_loss, "balancesheet": self.balance_sheet,
-                "cashflow": self.cash_flow}[table]
+        attr = {"profitandloss": "profit_loss", "balancesheet": "balance_sheet", "cashflow": "cash_flow"}[table]
+        return getattr(self, attr)
 
     @cached_property
     def period_dimension(self) -> DataFrame:
