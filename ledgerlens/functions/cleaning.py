@@ -6,7 +6,7 @@ whole-stage code generation on the executors; nothing here is a Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -47,14 +47,15 @@ def clean_symbol(c: Column) -> Column:
 
 # ---------------------------------------------------------------- periods
 
-def standardize_period(raw: Column) -> Column:
+def standardize_period(raw: Column, squeezed: Column | None = None) -> Column:
     """Standard period text.
 
     ``Mon-YY`` becomes ``Mon 20YY`` below 50 and ``Mon 19YY`` otherwise,
     ``Mon-YYYY`` becomes ``Mon YYYY``, a bare year means March of it, TTM in
     any case is ``TTM``, blank is NULL and any other text is kept trimmed.
+    ``squeezed`` may pass ``squeeze(raw)`` already computed in an earlier projection.
     """
-    t = squeeze(raw)
+    t = squeeze(raw) if squeezed is None else squeezed
     yy = F.substring(t, 5, 2).try_cast("int")
     century = F.when(yy < 50, F.lit(2000)).otherwise(F.lit(1900))
     return (
@@ -114,19 +115,40 @@ def is_bracketed(raw: Column) -> Column:
     return amount_text(raw).rlike(r"^\(.*\)$")
 
 
-def _signed_text(raw: Column) -> Column:
-    t = amount_text(raw)
+def signed_from_text(t: Column) -> Column:
+    """Amount text with an accounting ``(x)`` turned into ``-x``."""
     return F.when(t.rlike(r"^\(.*\)$"),
                   F.concat(F.lit("-"), F.regexp_extract(t, r"^\((.*)\)$", 1))).otherwise(t)
 
 
+def _signed_text(raw: Column) -> Column:
+    return signed_from_text(amount_text(raw))
+
+
+def number_from_signed(s: Column, dtype: DecimalType = AMOUNT_TYPE) -> Column:
+    return F.when(s.rlike(_PLAIN_DECIMAL), s.try_cast(dtype))
+
+
 def parse_amount(raw: Column, dtype: DecimalType = AMOUNT_TYPE) -> Column:
     """Typed amount: ``1,23,456.70``, ``₹12``, ``(1,000.50)`` parse; blanks and junk are NULL.
 
     Rounding to the stored scale is half away from zero.
     """
-    s = _signed_text(raw)
-    return F.when(s.rlike(_PLAIN_DECIMAL), s.try_cast(dtype))
+    return number_from_signed(_signed_text(raw), dtype)
+
+
+def with_amounts(df: DataFrame, sources: dict[str, Column], keep: list[str],
+                 dtype: DecimalType = AMOUNT_TYPE) -> DataFrame:
+    """``keep`` plus one typed amount per ``sources`` entry (output name -> raw text column).
+
+    The parse runs as three projections (clean text, signed text, number).
+    Each intermediate is referenced several times, so the optimizer keeps the
+    projections apart and every raw value is cleaned once; the generated code
+    stays small enough to compile quickly and to be JIT-compiled on executors.
+    """
+    t = df.select(*keep, *[amount_text(c).alias(f"_t_{n}") for n, c in sources.items()])
+    s = t.select(*keep, *[signed_from_text(F.col(f"_t_{n}")).alias(f"_s_{n}") for n in sources])
+    return s.select(*keep, *[number_from_signed(F.col(f"_s_{n}"), dtype).alias(n) for n in sources])
 
 
 def is_missing_token(raw: Column) -> Column:

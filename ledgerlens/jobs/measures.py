@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from ..operators.ranking import dense_rank_desc
 from ..plans.panel import Panel
 from .common import load, panel
 
@@ -135,16 +136,14 @@ def sector_benchmarks(spark: SparkSession, source_dir: str) -> DataFrame:
     sect = dim.groupBy("sector_name").agg(F.avg(F.col("roe_pct").cast("double")).alias("sector_avg_roe"))
     snap = p.market_snapshot.select("symbol", "market_cap").join(dim.select("symbol", "sector_name", "roe_pct"),
                                                                  "symbol")
-    j = snap.join(sect, snap["sector_name"].eqNullSafe(sect["sector_name"]), "left").drop(sect["sector_name"])
-    has = F.col("market_cap").isNotNull()
-    all_w = Window.partitionBy(has).orderBy(F.col("market_cap").desc())
-    sec_w = Window.partitionBy(has, "sector_name").orderBy(F.col("market_cap").desc())
+    sect = sect.withColumnRenamed("sector_name", "_sector")
+    j = snap.join(sect, snap["sector_name"].eqNullSafe(sect["_sector"]), "left").drop("_sector")
+    j = dense_rank_desc(j, [], "market_cap", "mcap_rank_all")
+    j = dense_rank_desc(j, ["sector_name"], "market_cap", "mcap_rank_sector")
     return j.select(
         "symbol", "sector_name", "roe_pct", "sector_avg_roe",
         (F.col("roe_pct").cast("double") - F.col("sector_avg_roe")).alias("roe_vs_sector"),
-        "market_cap",
-        F.when(has, F.dense_rank().over(all_w)).cast("int").alias("mcap_rank_all"),
-        F.when(has, F.dense_rank().over(sec_w)).cast("int").alias("mcap_rank_sector"),
+        "market_cap", "mcap_rank_all", "mcap_rank_sector",
     )
 
 

@@ -77,4 +77,11 @@ def forecast_series(df: DataFrame, series: str, year: str, value: str, horizons:
             "alpha": r["alpha"], "beta": r["beta"], "phi": r["phi"], "sse": r["sse"],
         })
 
-    return df.select(series, year, value).groupBy(series).applyInPandas(fit, FORECAST_SCHEMA)
+    # Each fit costs milliseconds of CPU on a few bytes of input, so adaptive
+    # execution would coalesce the shuffle into very few tasks by size. An
+    # explicit partition count keeps the fits spread over every core; the
+    # grouping then reuses this partitioning without another exchange.
+    spark = df.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism * 2)
+    return (df.select(series, year, value).repartition(parts, series)
+            .groupBy(series).applyInPandas(fit, FORECAST_SCHEMA))

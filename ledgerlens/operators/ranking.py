@@ -58,3 +58,40 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
 def global_max(df: DataFrame, col: str) -> Column:
     """The column's maximum as a scalar subquery, evaluated once and shared."""
     return df.select(F.max(col)).scalar()
+
+
+def dense_rank_desc(df: DataFrame, group: list[str], value: str, rank_col: str) -> DataFrame:
+    """``df`` with the dense rank of ``value`` (largest first) within ``group``; NULL values get NULL.
+
+    A window over a whole group would sort a hot group, or with no group every
+    row, in one task. Instead the distinct (group, value) pairs are range
+    partitioned in rank order, so a large group spans many tasks; each task
+    numbers its own pairs, and a pair's rank is that number plus the count of
+    the group's pairs in earlier partitions. The offsets come from one row per
+    (partition, group) — at most partitions + groups rows — and are joined back
+    as a small table. A NULL group is a group of its own.
+    """
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(g).asc_nulls_first() for g in group] + [F.col(value).desc()]
+    pairs = (df.where(F.col(value).isNotNull()).select(*group, value).distinct()
+             .repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+             .checkpoint(eager=True))
+    counts = pairs.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n")).collect()
+    running: dict[tuple, int] = {}
+    offsets = []
+    for r in sorted(counts, key=lambda r: r["_pid"]):
+        g = tuple(r[c] for c in group)
+        offsets.append((r["_pid"], *g, running.get(g, 0)))
+        running[g] = running.get(g, 0) + r["_n"]
+    schema = ", ".join(["_pid int"] + [f"`{c}` {df.schema[c].dataType.simpleString()}" for c in group]
+                       + ["_offset long"])
+    off = spark.createDataFrame(offsets, schema)
+    w = Window.partitionBy("_pid", *group).orderBy(F.col(value).desc())
+    local = pairs.withColumn("_local", F.row_number().over(w))
+    cond = [local["_pid"] == off["_pid"]] + [local[g].eqNullSafe(off[g]) for g in group]
+    ranked = local.join(F.broadcast(off), cond).select(
+        *[local[g].alias(f"_g_{g}") for g in group], local[value].alias("_v"),
+        (local["_local"] + off["_offset"]).cast("int").alias(rank_col))
+    back = [df[g].eqNullSafe(ranked[f"_g_{g}"]) for g in group] + [df[value] == ranked["_v"]]
+    return df.join(ranked, back, "left").drop(*[f"_g_{g}" for g in group], "_v")

@@ -1,8 +1,8 @@
 """Sector-relative health scoring: features, pillar ranks, scaled score, labels and insights.
 
 Shuffles: one by symbol for the growth windows, one by (sector, period) shared
-by all ten percentile ranks, and a one-value aggregate for the global min and
-max, evaluated as scalar subqueries rather than an unpartitioned window.
+by all ten percentile ranks, and a one-row aggregate for the global min and
+max of the weighted sum rather than an unpartitioned window.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql.types import DecimalType
 
 from ..functions.cleaning import period_order
 from ..operators.ranking import average_percent_rank
+from ..operators.stats import fit_stats, scaled
 
 FEATURE_COLUMNS = ["net_margin", "rev_growth", "profit_growth", "debt_to_equity", "interest_coverage_ratio",
                    "cash_to_profit", "trend_score_raw", "roe_pct", "roce_pct", "dividend_payout_pct",
@@ -100,21 +101,20 @@ def label_for(score: Column) -> Column:
     return expr.otherwise(F.lit(LOWEST_LABEL))
 
 
-def minmax_scaled(df: DataFrame, col: str) -> Column:
-    """(x - min) / (max - min) over all rows; 0 everywhere when max equals min."""
-    lo = df.select(F.min(col)).scalar()
-    hi = df.select(F.max(col)).scalar()
-    return F.when(hi == lo, F.lit(0.0)).otherwise((F.col(col) - lo) / (hi - lo))
-
-
 def health_scores(pillars: DataFrame, weights: dict[str, float] = PILLAR_WEIGHTS) -> DataFrame:
-    """Weighted pillar sum scaled over every company-period, with its label."""
+    """Weighted pillar sum scaled over every company-period, with its label.
+
+    The weighted sums are checkpointed once: the global minimum and maximum are
+    fitted from the stored rows in one aggregate and applied as literals, so the
+    panel and the rank windows are computed once however the scores are used.
+    """
     raw = None
     for name, wgt in weights.items():
         term = F.lit(wgt) * F.col(name)
         raw = term if raw is None else raw + term
-    staged = pillars.withColumn("raw_score", raw)
-    scored = staged.withColumn("score", minmax_scaled(staged, "raw_score"))
+    staged = pillars.withColumn("raw_score", raw).checkpoint(eager=True)
+    st = fit_stats(staged, {"lo": F.min("raw_score"), "hi": F.max("raw_score")})
+    scored = staged.withColumn("score", scaled(F.col("raw_score"), st["lo"], st["hi"]))
     return scored.select(
         "symbol", "sector_name", "fiscal_year", "period_name", "raw_score", "score",
         F.round(F.col("score"), 4).cast(DecimalType(5, 4)).alias("score_4dp"),

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from ..functions.cleaning import (
-    AMOUNT_TYPE, clean_symbol, clean_text, fiscal_year_first4, parse_amount, round_half_away,
-    squeeze, standardize_period,
+    AMOUNT_TYPE, clean_symbol, clean_text, fiscal_year_first4, round_half_away, squeeze,
+    standardize_period, with_amounts,
 )
 from ..sources.raw import STATEMENT_TABLES, read_raw
 
@@ -84,19 +84,26 @@ def clean_statements(raw: DataFrame, spec: StatementSpec) -> DataFrame:
 
     Every raw line is kept, copies included; nothing is rejected here.
     """
-    amounts = []
+    sources = {}
     for name, fields in spec.amounts.items():
         present = [F.col(f) for f in fields if f in raw.columns]
-        src = F.coalesce(*present) if len(present) > 1 else (present[0] if present else F.lit(None).cast("string"))
-        amounts.append(parse_amount(src).alias(name))
+        sources[name] = (F.coalesce(*present) if len(present) > 1
+                         else (present[0] if present else F.lit(None).cast("string")))
+    base = raw.select(
+        F.lit(spec.table).alias("table_name"),
+        clean_symbol(F.col("company_id")).alias("symbol"),
+        F.col("year").alias("raw_year"),
+        squeeze(F.col("year")).alias("_year"),
+        *[c.alias(f"_raw_{n}") for n, c in sources.items()],
+        "source_file", "source_row",
+    )
+    keep = ["table_name", "symbol", "raw_year", "_year", "source_file", "source_row"]
+    typed = with_amounts(base, {n: F.col(f"_raw_{n}") for n in sources}, keep)
     return (
-        raw.select(
-            F.lit(spec.table).alias("table_name"),
-            clean_symbol(F.col("company_id")).alias("symbol"),
-            F.col("year").alias("raw_year"),
-            standardize_period(F.col("year")).alias("period_name"),
-            *amounts,
-            "source_file", "source_row",
+        typed.select(
+            "table_name", "symbol", "raw_year",
+            standardize_period(F.col("raw_year"), F.col("_year")).alias("period_name"),
+            *spec.amounts, "source_file", "source_row",
         )
         .withColumn("fiscal_year", fiscal_year_first4(F.col("period_name")))
     )
@@ -204,18 +211,20 @@ def parse_iso_date(c: Column) -> Column:
 
 
 def clean_companies(raw: DataFrame) -> DataFrame:
-    return raw.select(
+    base = raw.select(
         clean_symbol(F.col("id")).alias("symbol"),
         clean_text(F.col("company_name")).alias("company_name"),
         clean_text(F.col("sector")).alias("sector_name"),
         clean_text(F.col("industry")).alias("industry"),
         parse_iso_date(F.col("listing_date")).alias("listing_date"),
-        parse_amount(F.col("face_value")).alias("face_value"),
-        parse_amount(F.col("book_value")).alias("book_value"),
-        parse_amount(F.col("roce_percentage")).alias("roce_pct"),
-        parse_amount(F.col("roe_percentage")).alias("roe_pct"),
+        "face_value", "book_value", "roce_percentage", "roe_percentage",
         "source_file", "source_row",
     )
+    keep = ["symbol", "company_name", "sector_name", "industry", "listing_date", "source_file", "source_row"]
+    typed = with_amounts(base, {"face_value": F.col("face_value"), "book_value": F.col("book_value"),
+                                "roce_pct": F.col("roce_percentage"), "roe_pct": F.col("roe_percentage")}, keep)
+    return typed.select("symbol", "company_name", "sector_name", "industry", "listing_date", "face_value",
+                        "book_value", "roce_pct", "roe_pct", "source_file", "source_row")
 
 
 def company_winners(clean: DataFrame) -> DataFrame:
