@@ -37,6 +37,18 @@ def analysis_fact(load_: WarehouseLoad, quotes: DataFrame | None) -> DataFrame:
     return base.withColumn("high_low", F.lit(None).cast("string")).select(*ANALYSIS_COLUMNS)
 
 
+def by_year(fact: DataFrame) -> DataFrame:
+    """Range partition a fact by (fiscal_year, symbol) before a write partitioned by year.
+
+    Each task then holds a contiguous key range, so the write makes about one
+    file per task plus one per year boundary instead of one per task and year,
+    a large year spans several tasks instead of one, and files are sorted by
+    symbol within a year for tight Parquet statistics.
+    """
+    n = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return fact.repartitionByRange(n, "fiscal_year", "symbol").sortWithinPartitions("fiscal_year", "symbol")
+
+
 def store_for(spark: SparkSession, source_dir: str, warehouse_dir: str | None) -> TableStore:
     return TableStore(spark, resolve_warehouse(spark, source_dir, warehouse_dir))
 
@@ -54,12 +66,12 @@ def write_warehouse(load_: WarehouseLoad, store: TableStore, quotes: DataFrame |
     dup = dim_company.groupBy("company_key").count().where("count > 1").limit(1).collect()
     if dup:
         raise RuntimeError(f"company key collision on {dup[0]['company_key']}; symbols must hash uniquely")
-    pinned = PinnedLoad(load_, dim_company)
+    pinned = PinnedLoad(load_, dim_company, checkpoint_lines=True)
     stored["dim_company"] = dim_company
     stored["dim_sector"] = store.replace(pinned.sector_dimension, "dim_sector")
     for t, name in (("profitandloss", "fact_profit_loss"), ("balancesheet", "fact_balance_sheet"),
                     ("cashflow", "fact_cash_flow")):
-        stored[name] = store.replace(pinned.fact(t), name, partition_by=["fiscal_year"])
+        stored[name] = store.replace(by_year(pinned.fact(t)), name, partition_by=["fiscal_year"])
     facts_only = StoredFacts(pinned, stored)
     stored["dim_year"] = store.replace(facts_only.period_dimension, "dim_year")
     stored["fact_analysis"] = store.replace(analysis_fact(facts_only, quotes), "fact_analysis")
@@ -72,11 +84,24 @@ def write_warehouse(load_: WarehouseLoad, store: TableStore, quotes: DataFrame |
 
 
 class PinnedLoad(WarehouseLoad):
-    """A load whose company dimension is an already stored table."""
+    """A load whose company dimension is an already stored table.
 
-    def __init__(self, base: WarehouseLoad, company_dimension: DataFrame):
+    With ``checkpoint_lines`` each statement table's cleaned and reasoned lines
+    are checkpointed the first time they are needed, so the fact, the
+    quarantine and the load report read the raw text and parse it once.
+    """
+
+    def __init__(self, base: WarehouseLoad, company_dimension: DataFrame, checkpoint_lines: bool = False):
         super().__init__(base.raw)
         self.__dict__["company_dimension"] = company_dimension
+        self._lines: dict[str, DataFrame] = getattr(base, "_lines", {})
+        self._checkpoint_lines = checkpoint_lines or getattr(base, "_checkpoint_lines", False)
+
+    def reasoned(self, table: str) -> DataFrame:
+        if table not in self._lines:
+            r = super().reasoned(table)
+            self._lines[table] = r.checkpoint(eager=True) if self._checkpoint_lines else r
+        return self._lines[table]
 
 
 class StoredFacts(PinnedLoad):
@@ -124,14 +149,14 @@ def load_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def balance_sheet_facts(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     l_ = load(spark, source_dir, ("companies", "balancesheet"))
     stored = store_for(spark, source_dir, warehouse_dir).replace(
-        l_.balance_sheet.select(*BALANCE_SHEET_COLUMNS), "fact_balance_sheet", partition_by=["fiscal_year"])
+        by_year(l_.balance_sheet.select(*BALANCE_SHEET_COLUMNS)), "fact_balance_sheet", partition_by=["fiscal_year"])
     return stored.select(*BALANCE_SHEET_COLUMNS)
 
 
 def cash_flow_facts(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     l_ = load(spark, source_dir, ("companies", "cashflow"))
     stored = store_for(spark, source_dir, warehouse_dir).replace(
-        l_.cash_flow.select(*CASH_FLOW_COLUMNS), "fact_cash_flow", partition_by=["fiscal_year"])
+        by_year(l_.cash_flow.select(*CASH_FLOW_COLUMNS)), "fact_cash_flow", partition_by=["fiscal_year"])
     return stored.select(*CASH_FLOW_COLUMNS)
 
 
