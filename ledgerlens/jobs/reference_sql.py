@@ -1,6 +1,9 @@
 """Reference SQL (DuckDB dialect) that states what some jobs return, used to test them.
 
-Each statement reads the raw tables as views under their own names.
+Each statement reads the raw tables as views under their own names. A file
+whose first line is ``-- uses: NAME`` reads NAME's result as a table: the
+statement of NAME is put in front as a common table expression named after
+the stored table it states (see ``STORED_AS``).
 """
 
 from __future__ import annotations
@@ -10,9 +13,17 @@ from pathlib import Path
 _DIR = Path(__file__).with_name("sql")
 
 
+STORED_AS = {"warehouse_load": "fact_profit_loss"}
+
+
 def reference_sql(name: str) -> str:
-    """The reference statement of the job ``name``."""
-    return (_DIR / f"{name}.sql").read_text()
+    """The reference statement of the job ``name``, with the statements it uses put in front."""
+    text = (_DIR / f"{name}.sql").read_text()
+    first = text.splitlines()[0] if text else ""
+    if first.startswith("-- uses:"):
+        used = first.split(":", 1)[1].strip()
+        return f"WITH {STORED_AS[used]} AS (\n{reference_sql(used)}\n)\n{text}"
+    return text
 
 
 def available() -> list[str]:
