@@ -13,7 +13,7 @@ from pathlib import Path
 _DIR = Path(__file__).with_name("sql")
 
 
-STORED_AS = {"warehouse_load": "fact_profit_loss"}
+STORED_AS = {"warehouse_load": "fact_profit_loss", "company_dimension": "dim_company"}
 
 
 def reference_sql(name: str) -> str:
