@@ -1,9 +1,9 @@
 """Reference SQL (DuckDB dialect) that states what some jobs return, used to test them.
 
 Each statement reads the raw tables as views under their own names. A file
-whose first line is ``-- uses: NAME`` reads NAME's result as a table: the
-statement of NAME is put in front as a common table expression named after
-the stored table it states (see ``STORED_AS``).
+whose first line is ``-- uses: NAME, ...`` reads each NAME's result as a
+table: the statement of NAME is put in front as a common table expression
+named after the stored table it states (see ``STORED_AS``).
 """
 
 from __future__ import annotations
@@ -21,8 +21,9 @@ def reference_sql(name: str) -> str:
     text = (_DIR / f"{name}.sql").read_text()
     first = text.splitlines()[0] if text else ""
     if first.startswith("-- uses:"):
-        used = first.split(":", 1)[1].strip()
-        return f"WITH {STORED_AS[used]} AS (\n{reference_sql(used)}\n)\n{text}"
+        used = [u.strip() for u in first.split(":", 1)[1].split(",")]
+        ctes = ",\n".join(f"{STORED_AS[u]} AS (\n{reference_sql(u)}\n)" for u in used)
+        return f"WITH {ctes}\n{text}"
     return text
 
 
