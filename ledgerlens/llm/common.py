@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,6 +54,12 @@ def bounded_sample(rows: DataFrame, key: str, bound: int, by: str) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < share * (1 << 20))
 
 
+def each_text(column: pa.Array) -> Iterator[bytes | None]:
+    """The texts of an Arrow column in UTF-8; only a few of them are Python objects at a time."""
+    for at in range(0, len(column), 256):
+        yield from column.slice(at, 256).cast(pa.binary()).to_pylist()
+
+
 def blocks(data: bytes, size: int = BLOCK) -> Iterator[bytes]:
     """Pieces of at most ``size`` bytes, cut at spaces; only a word longer than that is cut inside."""
     start = 0

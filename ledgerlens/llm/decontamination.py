@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import WORD_BYTES, read_table
+from .common import WORD_BYTES, each_text, read_table
 
 WINDOW = 13
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -101,13 +101,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
         only = Matcher(shared.value[0], window) if len(shared.value) == 1 else None
         for batch in batches:
             texts = batch.column(1)
-            split = [(t or b"").translate(WORD_BYTES).split() for t in texts.cast(pa.binary()).to_pylist()]
-            hits = [bytearray(len(words)) for words in split]
-            items: list[set[str]] = [set() for _ in split]
+            hits: list[bytearray | None] = [None] * len(texts)
+            items: list[set[str]] = [set() for _ in hits]
             for block in shared.value:
                 matcher = only or Matcher(block, window)
-                for found in zip(split, hits, items, strict=True):
-                    matcher.find(*found)
+                for i, text in enumerate(each_text(texts)):
+                    words = (text or b"").translate(WORD_BYTES).split()
+                    if hits[i] is None:
+                        hits[i] = bytearray(len(words))
+                    matcher.find(words, hits[i], items[i])
             counts = [(len(h), h.count(1)) for h in hits]
             spans = [character_spans(texts[i].as_py(), h) if n else [] for i, (h, (_, n)) in enumerate(zip(hits, counts, strict=True))]
             yield pa.RecordBatch.from_arrays([

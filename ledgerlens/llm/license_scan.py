@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from .common import read_table, shingle_hashes, word_hashes
+from .common import each_text, read_table, shingle_hashes, word_hashes
 
 #: Usual notices by SPDX license identifier.
 NOTICES = {
@@ -103,7 +103,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Notices(notices)
         for batch in batches:
-            found = [known.find(t, least_share) for t in batch.column(1).cast(pa.binary()).to_pylist()]
+            found = [known.find(t, least_share) for t in each_text(batch.column(1))]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array([[m["license"] for m in x] for x in found], pa.list_(pa.string())),
                 pa.array(found, pa.list_(match))], [id_col, "licenses", "matches"])

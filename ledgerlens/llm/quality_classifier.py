@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import Substrings, blocks, bounded_sample, read_table, split_remainder
+from .common import Substrings, blocks, bounded_sample, each_text, read_table, split_remainder
 
 BUCKETS = 1 << 18
 GRAMS = (3, 5)
@@ -120,7 +120,7 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [model.score(t) for t in batch.column(1).cast(pa.binary()).to_pylist()]
+            scores = [model.score(t) for t in each_text(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], [id_col, "score"])
 
     rows = docs.select(id_col, text_col)

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from .common import read_table
+from .common import each_text, read_table
 
 SPACES = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
@@ -158,7 +158,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         cascade = Cascade(rules, profile_docs)
         for batch in batches:
             out: dict[str, list] = {k: [] for k in (*REPORT, "base_failed", "kept")}
-            for text in batch.column(1).cast(pa.binary()).to_pylist():
+            for text in each_text(batch.column(1)):
                 m = Measures(text)
                 for k in REPORT:
                     out[k].append(getattr(m, k))
@@ -182,7 +182,7 @@ def keep_good_documents(docs: DataFrame, text_col: str = "text", rules: tuple[Ru
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cascade = Cascade(rules, profile_docs)
         for batch in batches:
-            texts = map(Measures, batch.column(at).cast(pa.binary()).to_pylist())
+            texts = map(Measures, each_text(batch.column(at)))
             yield batch.filter(pa.array([not too_short_or_repetitive(m) and cascade.keeps(m) for m in texts], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
