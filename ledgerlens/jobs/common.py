@@ -18,12 +18,13 @@ def load(spark: SparkSession, source_dir: str, tables: tuple[str, ...] = ALL_STA
 
 
 def quotes_or_none(spark: SparkSession, source_dir: str) -> DataFrame | None:
+    """The quote feed, or None if the folder holds none; any other problem with it is an error."""
     try:
-        q = read_raw(spark, source_dir, "quotes")
-        _ = q.columns
-        return q
-    except AnalysisException:
-        return None
+        return read_raw(spark, source_dir, "quotes")
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def panel(spark: SparkSession, source_dir: str) -> Panel:
@@ -39,15 +40,17 @@ def split_by_arrival(spark: SparkSession, source_dir: str, cutoff: str,
                      tables: tuple[str, ...] = ALL_STATEMENTS) -> tuple[WarehouseLoad, dict[str, DataFrame]]:
     """A load of the files that arrived before ``cutoff`` and the raw rows of later files.
 
-    Company master rows are taken whole on both sides; only statements split.
+    Company master rows are taken whole on both sides; only statements split. A file
+    without a date in its name belongs to neither side, so it stops the job.
     """
+    undated = F.raise_error(F.concat(F.lit("no arrival date in the file name "), F.coalesce("source_file", F.lit("NULL"))))
     early, late = {}, {}
     for t in tables:
         raw = read_raw(spark, source_dir, t)
         if t == "companies":
             early[t] = late[t] = raw
             continue
-        d = file_date()
+        d = F.coalesce(file_date(), undated.cast("date"))
         early[t] = raw.where(d < F.lit(cutoff).cast("date"))
         late[t] = raw.where(d >= F.lit(cutoff).cast("date"))
     return WarehouseLoad(early), late

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from ..functions.cleaning import AMOUNT_TYPE, clean_symbol, parse_amount, round_half_away, standardize_period, \
     fiscal_year_first4
 from ..plans.warehouse import BALANCE_SHEET_COLUMNS, KEY, last_per_key, period_reasons
-from ..sources import sql_dump, workbook
-from ..sources.raw import read_raw
+from ..sources import csv_export, sql_dump, workbook
+from ..sources.raw import STATEMENT_TABLES, read_raw
 from .common import load
 
 log = logging.getLogger(__name__)
@@ -29,20 +29,45 @@ def sql_dump_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame
             "errors": sql_dump.dump_errors(tuples)}
 
 
-def sql_dump_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+def sql_dump_ingest(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Profit-and-loss inserts of every dump; also stores the company inserts and the dumps that can't be parsed."""
+    from .load import store_for
+
     out = sql_dump_tables(spark, source_dir)
-    for r in out["errors"].collect():
-        log.warning("skipped dump %s: %s", r["file_name"], r["error"])
+    store = store_for(spark, source_dir, warehouse_dir)
+    store.replace(out["companies"], "dump_companies")
+    errors = store.replace(out["errors"], "dump_errors")
+    if n := errors.count():
+        log.warning("skipped %d unreadable dumps; table dump_errors names them", n)
     return out["profitandloss"]
 
 
+def csv_export_ingest(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Fields of every readable CSV export; also stores one raw table per statement type and the unreadable files."""
+    from .load import store_for
+
+    store = store_for(spark, source_dir, warehouse_dir)
+    fields = store.replace(csv_export.csv_fields(read_raw(spark, source_dir, "export_files")), "csv_fields")
+    errors = store.replace(fields.where("error IS NOT NULL").select("file_name", "error"), "csv_errors")
+    if n := errors.count():
+        log.warning("skipped %d unreadable CSV exports; table csv_errors names them", n)
+    fields = fields.where("error IS NULL").drop("error")
+    for table in STATEMENT_TABLES:
+        store.replace(csv_export.statement_records(fields, table), f"raw_{table}")
+    return fields
+
+
 def workbook_fields(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     cells = read_raw(spark, source_dir, "sheet_cells")
     return workbook.promote_header(cells)
 
 
-def workbook_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    fields, _heads = workbook_fields(spark, source_dir)
+def workbook_ingest(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Named fields of every workbook; also stores each workbook's header row."""
+    from .load import store_for
+
+    fields, heads = workbook_fields(spark, source_dir)
+    store_for(spark, source_dir, warehouse_dir).replace(heads, "workbook_headers")
     return fields
 
 
@@ -90,6 +115,3 @@ def workbook_balance_sheet_load(spark: SparkSession, source_dir: str, warehouse_
     store.replace(rejects, "workbook_rejects")
     write_csv(stored, f"{store.root}/exports/workbook_balance_sheets")
     return stored.select(*BALANCE_SHEET_COLUMNS)
-
-
-__all__ = ["F"]

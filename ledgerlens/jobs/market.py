@@ -8,7 +8,6 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
 from ..plans.panel import PANEL_COLUMNS
-from ..session import shared_dir
 from ..sources.raw import read_raw, table_path
 from ..streaming.quotes import BOARD_COLUMNS, quote_board, run_tick_stream
 from ..sources.raw import RAW_SCHEMAS
@@ -30,10 +29,13 @@ def statement_panel(spark: SparkSession, source_dir: str) -> DataFrame:
 def live_quote_snapshot(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF,
                         ttl_seconds: int = 300, warehouse_dir: str | None = None,
                         checkpoint: str | None = None) -> DataFrame:
-    """Quote board as of ``as_of``: ticks streamed into one state row per symbol, then fallbacks."""
+    """Quote board as of ``as_of``: ticks streamed into one state row per symbol, then fallbacks.
+
+    The stream's checkpoint lies beside its state in the warehouse, so either both exist or neither.
+    """
     store = store_for(spark, source_dir, warehouse_dir)
     tag = xxhash.xxh64_hexdigest(f"{source_dir}|{as_of.isoformat()}|{ttl_seconds}")
-    ck = checkpoint or f"{shared_dir(spark)}/ledgerlens/streams/quote-board-{tag}"
+    ck = checkpoint or f"{store.root}/streams/quote-board-{tag}"
     ticks = spark.readStream.schema(RAW_SCHEMAS["quotes"]).parquet(table_path(source_dir, "quotes") + "*")
     state = run_tick_stream(ticks, store, ck, as_of, ttl_seconds, table=f"quote_state_{tag}")
     companies = load(spark, source_dir, ("companies",)).company_dimension

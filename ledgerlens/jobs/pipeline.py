@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..plans.panel import Panel
 from ..sources.raw import read_raw
-from .common import load, quotes_or_none
+from .common import load
 from .load import PinnedLoad, StoredFacts, pros_cons_points, store_for, write_warehouse
 from .models import margin_anomalies
 from .scoring import SCORE_COLUMNS, run_scoring
@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 def nightly_maintenance(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
                         as_of: _dt.datetime = _dt.datetime(2026, 4, 1)) -> DataFrame:
     store = store_for(spark, source_dir, warehouse_dir)
-    quotes = quotes_or_none(spark, source_dir)
+    quotes = read_raw(spark, source_dir, "quotes")
     base = load(spark, source_dir)
     stored = write_warehouse(base, store, quotes)
     log.info("load: %d profit-and-loss facts", stored["fact_profit_loss"].count())

@@ -211,17 +211,12 @@ def company_cards(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- listings
 
-def _wanted(symbols: list[str]) -> list[str]:
-    return [s.strip().upper() for s in symbols]
-
-
 def financial_history(spark: SparkSession, source_dir: str, symbols: list[str] | None = None) -> DataFrame:
-    from .scoring import default_symbols
+    """Revenue, net profit and margin by period of the requested companies, or of all."""
+    from .scoring import requested
 
-    if symbols is None:
-        symbols = default_symbols(spark, source_dir)
     pl = load(spark, source_dir, ("companies", "profitandloss")).profit_loss
-    return (pl.where(F.col("symbol").isin(_wanted(symbols)))
+    return (requested(pl, symbols)
             .select(*KEY, "revenue", "net_profit", "net_profit_margin_pct")
             .orderBy(F.col("symbol"), *period_order()))
 

@@ -7,7 +7,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from ..functions.cleaning import period_order
 from ..operators.paging import page
@@ -48,7 +47,10 @@ def health_insights(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_scoring(p: Panel, store: TableStore, as_of: _dt.datetime) -> DataFrame:
-    """Score every company-period, store scores and insights, and return the stored scores.
+    """Score every company-period, store scores and insights, and return the scores of this run.
+
+    Scores are merged into the stored ones by company and period: what this run
+    doesn't score stays as it was.
 
     The features are checkpointed into the shared folder once so the score and
     the insights do not each recompute the panel. Any failure propagates: the
@@ -65,7 +67,10 @@ def run_scoring(p: Panel, store: TableStore, as_of: _dt.datetime) -> DataFrame:
     stored_labels = store.replace(labels, "dim_health_label")
     stored = scores.join(stored_labels.withColumnRenamed("label_name", "label"), "label", "left").withColumn(
         "prediction_date", F.lit(as_of).cast("timestamp_ntz"))
-    out = store.replace(stored.select(*SCORE_COLUMNS, "health_id", "prediction_date"), "fact_ml_scores")
+    merged = stored.select(*SCORE_COLUMNS, "health_id", "prediction_date")
+    if store.exists("fact_ml_scores"):
+        merged = merged.unionByName(store.read("fact_ml_scores").join(feats.select(*KEY), KEY, "left_anti"))
+    out = store.replace(merged, "fact_ml_scores").join(feats.select(*KEY), KEY, "left_semi")
     store.replace(S.health_insights(feats), "fact_insights")
     log.info("stored scores and insights")
     return out
@@ -112,22 +117,16 @@ def health_leaderboard(spark: SparkSession, source_dir: str, k: int = 10) -> Dat
 
 
 def score_history(spark: SparkSession, source_dir: str, symbols: list[str] | None = None) -> DataFrame:
-    """Score and label history of requested companies; scores are computed over everything first."""
-    if symbols is None:
-        symbols = default_symbols(spark, source_dir)
-    wanted = [s.strip().upper() for s in symbols]
-    sc = health_score_labels(spark, source_dir).where(F.col("symbol").isin(wanted))
+    """Score and label history of the requested companies, or of all; scores are computed over everything first."""
+    sc = requested(health_score_labels(spark, source_dir), symbols)
     return (sc.select("symbol", "fiscal_year", "period_name", F.col("fiscal_year").alias("sort_order"),
                       "score", "label")
             .orderBy(F.col("symbol"), *period_order()))
 
 
-def default_symbols(spark: SparkSession, source_dir: str, n: int = 3) -> list[str]:
-    """A few real symbols (smallest in code-point order) for examples and reports."""
-    from .common import load
-
-    rows = load(spark, source_dir, ("companies",)).company_dimension.select("symbol").orderBy("symbol").limit(n)
-    return [r["symbol"] for r in rows.collect()]
+def requested(rows: DataFrame, symbols: list[str] | None) -> DataFrame:
+    """The rows of the given companies, whatever the case and outer spaces of the symbols; None means all."""
+    return rows if symbols is None else rows.where(F.col("symbol").isin([s.strip().upper() for s in symbols]))
 
 
 def score_listing_page(spark: SparkSession, source_dir: str, number: int = 1, size: int = 20) -> DataFrame:
@@ -147,6 +146,3 @@ def score_status(spark: SparkSession, source_dir: str) -> DataFrame:
         F.when(F.col("avg_score") >= 0.8, F.lit("high")).when(F.col("avg_score") >= 0.6, F.lit("medium"))
         .otherwise(F.lit("low")).alias("confidence"),
     )
-
-
-__all__ = ["KEY", "DecimalType"]

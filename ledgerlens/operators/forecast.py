@@ -72,11 +72,13 @@ def fit_damped_trend(y: np.ndarray, horizons: int = 3, grid=None) -> dict:
     the lanes; the chosen parameters are then rerun in double precision, so the
     reported SSE and forecasts satisfy the recursion exactly. Single-precision
     ranking can only pick a point whose SSE is within rounding (about 1e-6
-    relative) of the grid minimum.
+    relative) of the grid minimum. It searches the rise over the first value,
+    scaled to 1: the recursion doesn't depend on where a series starts, and a
+    nearly flat one keeps all its digits.
     """
     a, b, p = grid if grid is not None else parameter_grid()
-    scale = float(np.max(np.abs(y))) or 1.0
-    ys = (y / scale).astype(np.float32)
+    rise = np.asarray(y, dtype=np.float64) - y[0]
+    ys = (rise / (float(np.max(np.abs(rise))) or 1.0)).astype(np.float32)
     sse32, _, _ = damped_trend_sse(ys, a.astype(np.float32), b.astype(np.float32), p.astype(np.float32))
     i = int(np.argmin(sse32))
     one = [np.array([v], dtype=np.float64) for v in (a[i], b[i], p[i])]

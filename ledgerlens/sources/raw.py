@@ -8,9 +8,8 @@ of the cleaning functions. Every export row carries its file name and line, so
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BooleanType, DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
+    BooleanType, DateType, DecimalType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
     TimestampNTZType,
 )
 
@@ -32,6 +31,11 @@ RAW_SCHEMAS: dict[str, StructType] = {
                                      "cwip", "investments", "other_asset", "total_assets") + LINEAGE),
     "cashflow": StructType(_text("company_id", "year", "operating_activity", "investing_activity",
                                  "financing_activity", "net_cash_flow") + LINEAGE),
+    "quarterly_results": StructType(_text("company_id", "year", "sales", "expenses", "operating_profit", "net_profit") + LINEAGE),
+    "export_files": StructType(_text("file_name", "content")),
+    "change_requests": StructType([StructField("change_id", LongType())] + _text(
+        "entity", "op", "key", "name", "sector_name", "industry", "year")
+        + [StructField(c, DecimalType(18, 2)) for c in ("revenue", "net_profit")]),
     "analysis": StructType([StructField("id", LongType())] + _text(
         "company_id", "compounded_sales_growth", "compounded_profit_growth", "stock_price_cagr", "roe")
         + LINEAGE),
@@ -70,21 +74,3 @@ def table_path(source_dir: str, name: str) -> str:
 def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One raw table, read with its declared schema."""
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(source_dir, name))
-
-
-def read_statement_csv(spark: SparkSession, paths: str | list[str], name: str) -> DataFrame:
-    """Headed statement CSV exports as all-text rows with their file name.
-
-    Quoted fields may span lines. A header may use either name of an aliased
-    column; absent columns come back NULL. The CSV reader cannot report line
-    numbers, so ``source_row`` is left NULL here and callers that need a
-    keep-last order must supply it.
-    """
-    schema = RAW_SCHEMAS[name]
-    text_cols = [f.name for f in schema.fields if f.name not in ("source_file", "source_row")]
-    df = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-          .option("mode", "PERMISSIVE").csv(paths))
-    present = {c.lower().strip(): c for c in df.columns}
-    cols = [F.col(f"`{present[c]}`").cast("string").alias(c) if c in present
-            else F.lit(None).cast("string").alias(c) for c in text_cols]
-    return df.select(*cols, F.input_file_name().alias("source_file"), F.lit(None).cast("long").alias("source_row"))

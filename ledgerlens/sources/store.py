@@ -10,6 +10,7 @@ seen and the previous version stays current.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ MANIFEST_SCHEMA = StructType([
     StructField("path", StringType(), False),
     StructField("rows", LongType(), True),
     StructField("written_at", TimestampNTZType(), False),
+    StructField("columns", StringType(), True),
 ])
 
 
@@ -61,7 +63,10 @@ class TableStore:
         cur = self.current(name)
         if cur is None:
             raise KeyError(f"table {name!r} has not been written under {self.root}")
-        return self.spark.read.parquet(cur["path"])
+        reader = self.spark.read
+        if cur["columns"]:  # an empty partitioned table has no file to take them from
+            reader = reader.schema(StructType.fromJson(json.loads(cur["columns"])))
+        return reader.parquet(cur["path"])
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
               count_rows: bool = False) -> str:
@@ -74,12 +79,15 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         rows = self.spark.read.parquet(path).count() if count_rows else None
+        columns = df.schema.json()
         entry = self.spark.createDataFrame(
-            [(name, version, path, rows, _dt.datetime.now(_dt.UTC).replace(tzinfo=None))], MANIFEST_SCHEMA)
+            [(name, version, path, rows, _dt.datetime.now(_dt.UTC).replace(tzinfo=None), columns)], MANIFEST_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self._manifest_path)
-        self._load_versions()[name] = {"table_name": name, "version": version, "path": path, "rows": rows}
+        self._load_versions()[name] = {"table_name": name, "version": version, "path": path, "rows": rows,
+                                       "columns": columns}
         return path
 
     def replace(self, df: DataFrame, name: str, **kw) -> DataFrame:
         """Fully replace a table and return the stored rows."""
-        return self.spark.read.parquet(self.write(df, name, **kw))
+        self.write(df, name, **kw)
+        return self.read(name)
