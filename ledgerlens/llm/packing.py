@@ -11,6 +11,7 @@ import os
 import unicodedata
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from string import punctuation
 
 import numpy as np
@@ -19,10 +20,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import BLOCK, read_table, stored
+from .common import BLOCK, each_text, read_table, stored
 
 #: Words whose ids a task remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
@@ -72,8 +73,12 @@ def _packed(ids: list[int]) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
 
+@lru_cache(maxsize=1)
 def text_encoder(path: str) -> Callable[[bytes], bytes]:
-    """A function from a text in UTF-8 to its ids; strings of special tokens are ordinary text."""
+    """A function from a text in UTF-8 to its ids; strings of special tokens are ordinary text.
+
+    A Python worker keeps it, and the words it remembers, for its next tasks.
+    """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
@@ -165,14 +170,14 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
         encode, windows, out = text_encoder(tokenizer_path), Windows(size, open_windows), None
         for batch in batches:
             out = out or Sequences(batch.column(0).type, _first_id(0))
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), strict=True):
+            for doc, text in zip(batch.column(0).to_pylist(), each_text(batch.column(1)), strict=True):
                 ids = encode(text or b"") + end
                 total = len(ids) // 4
                 for start in range(0, total, size):
                     piece = (doc, start, total, ids[4 * start:4 * (start + size)])
                     if done := windows.place(piece, len(piece[3]) // 4):
                         out.add(done)
-                        if len(out.rows) >= 1000:
+                        if len(out.rows) >= 500:
                             yield out.batch()
         for _, pieces in windows.open:
             out.add(pieces, is_open=True)
