@@ -22,12 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import mix, read_table, shingle_hashes, stored, word_hashes
+from .common import each_text, mix, read_table, shingle_hashes, stored, word_hashes
 
 #: At similarity 0.8 a pair misses all 25 bands of 5 registers once in 20,000 times.
 BANDS, ROWS = 25, 5
 #: Processes handled at once.
 SLICE = 1 << 14
+#: So many ids of texts to compare, 8 bytes each, are sent to every executor; beyond that the texts are shuffled.
+MOST_SENT = 1_000_000
 #: Each order of leaders is that of the ids with these bits flipped.
 ORDERS = (0, 0x5555555555555555, 0x3333333333333333, 0x6666666666666666,
           0x0F0F0F0F0F0F0F0F, 0x5A5A5A5A5A5A5A5A, 0x3C3C3C3C3C3C3C3C, 0x6969696969696969)
@@ -105,7 +107,9 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
 
 def linked_pairs(texts: DataFrame, pairs: DataFrame, least_similarity: float) -> DataFrame:
     """The pairs whose texts are similar enough; ``texts`` has ``id`` and ``text``."""
-    needed = pairs.select("id").union(pairs.select("leader")).distinct()
+    needed = stored(pairs.select("id").union(pairs.select("leader")).distinct(), "compared-ids")
+    if needed.count() <= MOST_SENT:
+        needed = F.broadcast(needed)
     texts = stored(texts.join(needed, "id", "left_semi"), "compared-texts")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,17 +162,17 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).cast(pa.binary()).to_pylist()
+            signed = [(None if t is None else hashlib.md5(t).digest(), band_keys(t)) for t in each_text(batch.column(1))]
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array([None if t is None else hashlib.md5(t).digest() for t in texts], pa.binary()),
-                pa.array([band_keys(t) for t in texts], pa.list_(pa.int64()))], ["id", "digest", "bands"])
+                batch.column(0), pa.array([d for d, _ in signed], pa.binary()),
+                pa.array([b for _, b in signed], pa.list_(pa.int64()))], ["id", "digest", "bands"])
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = stored(texts.mapInArrow(sign, "id long, digest binary, bands array<long>"), "signatures")
     copies = signed.where("digest is not null").groupBy("digest").agg(F.min("id").alias("first"))
     distinct = signed.join(copies.select(F.col("first").alias("id")), "id", "left_semi")
     pairs = stored(candidate_pairs(distinct), "candidates")
-    links = connected(linked_pairs(texts, pairs, least_similarity).toDF("a", "b"))
+    links = connected(stored(linked_pairs(texts, pairs, least_similarity), "linked").toDF("a", "b"))
     return (signed.select("id", "digest").join(copies, "digest", "left")
             .select("id", F.coalesce("first", "id").alias("node")).join(links, "node", "left")
             .select(F.col("id").alias(id_col), F.coalesce("root", "node").alias("class_id")))
