@@ -169,7 +169,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = stored(texts.mapInArrow(sign, "id long, digest binary, bands array<long>"), "signatures")
-    copies = signed.where("digest is not null").groupBy("digest").agg(F.min("id").alias("first"))
+    # stored, so that the join below shuffles both sides anew and can split a large group of copies
+    copies = stored(signed.where("digest is not null").groupBy("digest").agg(F.min("id").alias("first")), "copies")
     distinct = signed.join(copies.select(F.col("first").alias("id")), "id", "left_semi")
     pairs = stored(candidate_pairs(distinct), "candidates")
     links = connected(stored(linked_pairs(texts, pairs, least_similarity), "linked").toDF("a", "b"))
