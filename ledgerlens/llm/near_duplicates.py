@@ -7,9 +7,11 @@ Jaccard similarity. Texts that agree in all registers of a band are candidates,
 pairs whose exact similarity reaches the threshold are linked.
 
 In a band's bucket each text is compared with the bucket's leader, never with all others,
-so work grows with the texts and not with the square of a group. The bands pick their
+so work grows with the texts and not with the square of a group. The buckets pick their
 leaders by eight different orders, so two similar texts that share a bucket with a third
-still meet each other, or a common relative, in some band.
+still meet each other, or a common relative, in some band. Where a bucket still holds
+several classes, as among texts that share a long passage, its texts are compared once
+more in the far smaller buckets of texts that agree in two bands.
 """
 
 from __future__ import annotations
@@ -95,16 +97,30 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return shared / max(1, int(a[1].sum()) + int(b[1].sum()) - shared)
 
 
-def candidate_pairs(signed: DataFrame) -> DataFrame:
-    """Distinct pairs (``id``, ``leader``) of texts that share a band's bucket."""
+def candidate_pairs(rows: DataFrame) -> DataFrame:
+    """Distinct pairs (``id``, ``leader``) of texts that share a bucket; ``rows`` has ``id`` and ``bucket``."""
     orders = F.array(*[F.lit(x) for x in ORDERS])
-    rows = signed.select("id", F.posexplode("bands").alias("band", "bucket")).select(
-        "id", "bucket", F.element_at(orders, F.col("band") % len(ORDERS) + 1).alias("flip"))
+    rows = rows.select("id", "bucket", F.element_at(orders, F.pmod("bucket", F.lit(len(ORDERS))).cast("int") + 1).alias("flip"))
     leaders = (rows.groupBy("bucket", "flip").agg(F.min(F.col("id").bitwiseXOR(F.col("flip"))).alias("first"), F.count("*").alias("n"))
                .where("n > 1").select("bucket", F.col("first").bitwiseXOR(F.col("flip")).alias("leader")))
     return rows.join(leaders, "bucket").where("id <> leader").select("id", "leader").distinct()
 
 
+def finer_pairs(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs of different classes that agree in two bands, from the buckets that hold several classes.
+
+    ``rows`` has ``id`` and ``bucket``; ``classes`` has ``node`` and ``root`` for all texts but the roots.
+    """
+    rows = rows.join(classes.withColumnRenamed("node", "id"), "id", "left").select("id", "bucket", F.coalesce("root", "id").alias("class"))
+    mixed = rows.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least <> most")
+    open_ = stored(rows.join(mixed.select("bucket"), "bucket").groupBy("id", "class").agg(F.sort_array(F.collect_set("bucket")).alias("buckets")), "mixed")
+    two = (open_.select("id", "buckets", F.explode("buckets").alias("one"))
+           .select("id", "one", F.explode(F.filter("buckets", lambda b: b > F.col("one"))).alias("other"))
+           .select("id", F.xxhash64("one", "other").alias("bucket")))
+    own, leading = open_.select("id", "class"), open_.select(F.col("id").alias("leader"), F.col("class").alias("leader_class"))
+    return candidate_pairs(two).join(own, "id").join(leading, "leader").where("class <> leader_class").select("id", "leader")
+
+
 def linked_pairs(texts: DataFrame, pairs: DataFrame, least_similarity: float) -> DataFrame:
     """The pairs whose texts are similar enough; ``texts`` has ``id`` and ``text``."""
     needed = stored(pairs.select("id").union(pairs.select("leader")).distinct(), "compared-ids")
@@ -172,8 +188,10 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     # stored, so that the join below shuffles both sides anew and can split a large group of copies
     copies = stored(signed.where("digest is not null").groupBy("digest").agg(F.min("id").alias("first")), "copies")
     distinct = signed.join(copies.select(F.col("first").alias("id")), "id", "left_semi")
-    pairs = stored(candidate_pairs(distinct), "candidates")
-    links = connected(stored(linked_pairs(texts, pairs, least_similarity), "linked").toDF("a", "b"))
+    rows = distinct.select("id", F.explode("bands").alias("bucket"))
+    links = connected(stored(linked_pairs(texts, stored(candidate_pairs(rows), "candidates"), least_similarity), "linked").toDF("a", "b"))
+    more = stored(linked_pairs(texts, stored(finer_pairs(rows, links), "finer-candidates"), least_similarity), "finer-linked")
+    links = connected(links.union(more).toDF("a", "b"))
     return (signed.select("id", "digest").join(copies, "digest", "left")
             .select("id", F.coalesce("first", "id").alias("node")).join(links, "node", "left")
             .select(F.col("id").alias(id_col), F.coalesce("root", "node").alias("class_id")))

@@ -118,6 +118,9 @@ def test_near_duplicate_classes_equal_all_pairs(spark, odd_rows):
         for copy in range(1, 7):
             changed = [w if rng.random() > 0.012 * copy else "changed" for w in text]
             rows.append((10 * base + copy, " ".join(changed) + "." * (copy % 2)))
+    # a crowd around one text that is not there itself: most pairs are candidates, few are similar enough
+    text = prose(99, 150).split()
+    rows += [(1000 + copy, " ".join(w if rng.random() > 0.03 else f"changed{copy}" for w in text)) for copy in range(150)]
     bags, parent = {i: runs(t) for i, t in rows}, {i: i for i, _ in rows}
 
     def root(i):
