@@ -97,11 +97,16 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return shared / max(1, int(a[1].sum()) + int(b[1].sum()) - shared)
 
 
+def with_order(rows: DataFrame) -> DataFrame:
+    """Adds ``rank``, by which each bucket picks its leader, and ``flip``, which turns a rank back into an id."""
+    orders = F.array(*[F.lit(x) for x in ORDERS])
+    rows = rows.withColumn("flip", F.element_at(orders, F.pmod("bucket", F.lit(len(ORDERS))).cast("int") + 1))
+    return rows.withColumn("rank", F.col("id").bitwiseXOR(F.col("flip")))
+
+
 def candidate_pairs(rows: DataFrame) -> DataFrame:
     """Distinct pairs (``id``, ``leader``) of texts that share a bucket; ``rows`` has ``id`` and ``bucket``."""
-    orders = F.array(*[F.lit(x) for x in ORDERS])
-    rows = rows.select("id", "bucket", F.element_at(orders, F.pmod("bucket", F.lit(len(ORDERS))).cast("int") + 1).alias("flip"))
-    leaders = (rows.groupBy("bucket", "flip").agg(F.min(F.col("id").bitwiseXOR(F.col("flip"))).alias("first"), F.count("*").alias("n"))
+    leaders = (with_order(rows).groupBy("bucket", "flip").agg(F.min("rank").alias("first"), F.count("*").alias("n"))
                .where("n > 1").select("bucket", F.col("first").bitwiseXOR(F.col("flip")).alias("leader")))
     return rows.join(leaders, "bucket").where("id <> leader").select("id", "leader").distinct()
 
@@ -111,14 +116,17 @@ def finer_pairs(rows: DataFrame, classes: DataFrame) -> DataFrame:
 
     ``rows`` has ``id`` and ``bucket``; ``classes`` has ``node`` and ``root`` for all texts but the roots.
     """
+    mixed = F.min("class") != F.max("class")
     rows = rows.join(classes.withColumnRenamed("node", "id"), "id", "left").select("id", "bucket", F.coalesce("root", "id").alias("class"))
-    mixed = rows.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least <> most")
-    open_ = stored(rows.join(mixed.select("bucket"), "bucket").groupBy("id", "class").agg(F.sort_array(F.collect_set("bucket")).alias("buckets")), "mixed")
-    two = (open_.select("id", "buckets", F.explode("buckets").alias("one"))
-           .select("id", "one", F.explode(F.filter("buckets", lambda b: b > F.col("one"))).alias("other"))
-           .select("id", F.xxhash64("one", "other").alias("bucket")))
-    own, leading = open_.select("id", "class"), open_.select(F.col("id").alias("leader"), F.col("class").alias("leader_class"))
-    return candidate_pairs(two).join(own, "id").join(leading, "leader").where("class <> leader_class").select("id", "leader")
+    open_ = rows.groupBy("bucket").agg(mixed.alias("mixed")).where("mixed").select("bucket")
+    open_ = stored(rows.join(open_, "bucket").groupBy("id", "class").agg(F.sort_array(F.collect_set("bucket")).alias("buckets")), "mixed")
+    two = (open_.select("id", "class", "buckets", F.explode("buckets").alias("one"))
+           .select("id", "class", "one", F.explode(F.filter("buckets", lambda b: b > F.col("one"))).alias("other"))
+           .select("id", "class", F.xxhash64("one", "other").alias("bucket")))
+    leaders = (with_order(two).groupBy("bucket", "flip")
+               .agg(F.min("rank").alias("first"), F.min_by("class", "rank").alias("leader_class"), mixed.alias("mixed"))
+               .where("mixed").select("bucket", "leader_class", F.col("first").bitwiseXOR(F.col("flip")).alias("leader")))
+    return two.join(leaders, "bucket").where("class <> leader_class").select("id", "leader").distinct()
 
 
 def linked_pairs(texts: DataFrame, pairs: DataFrame, least_similarity: float) -> DataFrame:
