@@ -11,7 +11,9 @@ so work grows with the texts and not with the square of a group. The buckets pic
 leaders by eight different orders, so two similar texts that share a bucket with a third
 still meet each other, or a common relative, in some band. Where a bucket still holds
 several classes, as among texts that share a long passage, its texts are compared once
-more in the far smaller buckets of texts that agree in two bands.
+more in the far smaller buckets of texts that agree in two bands. What is left of such
+buckets is joined exactly: texts are ordered by their rarest runs, and two similar texts
+always share one of the first, so no link depends on which texts were leaders.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ BANDS, ROWS = 25, 5
 SLICE = 1 << 14
 #: So many ids of texts to compare, 8 bytes each, are sent to every executor; beyond that the texts are shuffled.
 MOST_SENT = 1_000_000
+#: So many of the most frequent runs, 16 bytes each, are sent to every executor; the others count as equally rare.
+MOST_RUNS = 1_000_000
 #: Each order of leaders is that of the ids with these bits flipped.
 ORDERS = (0, 0x5555555555555555, 0x3333333333333333, 0x6666666666666666,
           0x0F0F0F0F0F0F0F0F, 0x5A5A5A5A5A5A5A5A, 0x3C3C3C3C3C3C3C3C, 0x6969696969696969)
@@ -111,15 +115,20 @@ def candidate_pairs(rows: DataFrame) -> DataFrame:
     return rows.join(leaders, "bucket").where("id <> leader").select("id", "leader").distinct()
 
 
-def finer_pairs(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs of different classes that agree in two bands, from the buckets that hold several classes.
+def mixed_buckets(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """Texts (``id``, ``class``) with those of their ``buckets`` that hold several classes.
 
     ``rows`` has ``id`` and ``bucket``; ``classes`` has ``node`` and ``root`` for all texts but the roots.
     """
-    mixed = F.min("class") != F.max("class")
     rows = rows.join(classes.withColumnRenamed("node", "id"), "id", "left").select("id", "bucket", F.coalesce("root", "id").alias("class"))
-    open_ = rows.groupBy("bucket").agg(mixed.alias("mixed")).where("mixed").select("bucket")
-    open_ = stored(rows.join(open_, "bucket").groupBy("id", "class").agg(F.sort_array(F.collect_set("bucket")).alias("buckets")), "mixed")
+    mixed = rows.groupBy("bucket").agg((F.min("class") != F.max("class")).alias("mixed")).where("mixed").select("bucket")
+    return stored(rows.join(mixed, "bucket").groupBy("id", "class").agg(F.sort_array(F.collect_set("bucket")).alias("buckets")), "mixed")
+
+
+def finer_pairs(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs of different classes that agree in two bands, from the buckets that hold several classes."""
+    mixed = F.min("class") != F.max("class")
+    open_ = mixed_buckets(rows, classes)
     two = (open_.select("id", "class", "buckets", F.explode("buckets").alias("one"))
            .select("id", "class", "one", F.explode(F.filter("buckets", lambda b: b > F.col("one"))).alias("other"))
            .select("id", "class", F.xxhash64("one", "other").alias("bucket")))
@@ -129,6 +138,68 @@ def finer_pairs(rows: DataFrame, classes: DataFrame) -> DataFrame:
     return two.join(leaders, "bucket").where("class <> leader_class").select("id", "leader").distinct()
 
 
+def single_runs(text: bytes | None) -> np.ndarray:
+    """A hash for each run of five words; the second, third, ... copy of a run has hashes of its own."""
+    keys, counts = shingle_bag(text)
+    copy = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return mix(np.repeat(keys, counts) + copy.astype(np.uint64) * _STEP)
+
+
+def frequent_runs(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The runs that most texts share, ascending, and in how many texts each is; at most ``MOST_RUNS``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in each_text(batch.column(0)):
+                yield pa.RecordBatch.from_arrays([pa.array(single_runs(text).view(np.int64))], ["run"])
+
+    counts = stored(texts.select("text").mapInArrow(run, "run long").groupBy("run").agg(F.count("*").alias("n")).where("n > 1"), "run-counts")
+    least, sent = None, 0
+    for n, runs in sorted(counts.groupBy("n").agg(F.count("*")).collect(), reverse=True):
+        sent += runs
+        if sent > MOST_RUNS:
+            break
+        least = n
+    found = counts.where(F.col("n") >= F.lit(least)).toArrow()
+    runs, n = found["run"].to_numpy().view(np.uint64), found["n"].to_numpy()
+    order = np.argsort(runs)
+    return runs[order], n[order]
+
+
+def remaining_pairs(texts: DataFrame, rows: DataFrame, classes: DataFrame, least_similarity: float) -> DataFrame:
+    """All pairs of different classes that can be similar enough, among texts of buckets that hold several classes.
+
+    The runs of all texts have one order, the rarest first. If the first run that two texts
+    share has ``place`` runs before it, they share at most the ``size - place`` runs from
+    there on. So similar texts share a run near the start of both, nearest in the shorter.
+    """
+    texts = stored(texts.join(mixed_buckets(rows, classes).select("id", "class"), "id").select("id", "class", "text"), "mixed-texts")
+    known, counts = frequent_runs(texts)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, text in enumerate(each_text(batch.column(2))):
+                runs = single_runs(text)
+                n = np.zeros(len(runs), np.int64)
+                if len(known):
+                    at = np.minimum(np.searchsorted(known, runs), len(known) - 1)
+                    n = np.where(known[at] == runs, counts[at], 0)
+                first = runs[np.lexsort((runs, n))][:int(len(runs) * (1 - least_similarity) + 1e-6) + 1]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.full(len(first), batch.column(0)[i].as_py())), pa.array(np.full(len(first), batch.column(1)[i].as_py())),
+                    pa.array(np.full(len(first), len(runs))), pa.array(np.arange(len(first))), pa.array(first.view(np.int64))],
+                    ["id", "class", "size", "place", "run"])
+
+    first = stored(texts.mapInArrow(run, "id long, class long, size long, place long, run long"), "first-runs")
+    shared = first.groupBy("run").agg((F.min("class") != F.max("class")).alias("mixed")).where("mixed").select("run")
+    first = stored(first.join(shared, "run", "left_semi"), "shared-runs")
+    t = least_similarity
+    a, b = first.where(F.col("place") <= F.col("size") * (1 - 2 * t / (1 + t)) + 1e-6).alias("a"), first.alias("b")
+    most_shared = F.least(F.expr("a.size - a.place"), F.expr("b.size - b.place"))
+    return (a.join(b, (F.col("a.run") == F.col("b.run")) & F.expr("a.class <> b.class AND (a.size < b.size OR a.size = b.size AND a.id < b.id)")
+                   & ((1 + t) * most_shared + 1e-6 >= t * F.expr("a.size + b.size")))
+            .select(F.col("a.id").alias("id"), F.col("b.id").alias("leader")).distinct())
+
+
 def linked_pairs(texts: DataFrame, pairs: DataFrame, least_similarity: float) -> DataFrame:
     """The pairs whose texts are similar enough; ``texts`` has ``id`` and ``text``."""
     needed = stored(pairs.select("id").union(pairs.select("leader")).distinct(), "compared-ids")
@@ -200,6 +271,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     links = connected(stored(linked_pairs(texts, stored(candidate_pairs(rows), "candidates"), least_similarity), "linked").toDF("a", "b"))
     more = stored(linked_pairs(texts, stored(finer_pairs(rows, links), "finer-candidates"), least_similarity), "finer-linked")
     links = connected(links.union(more).toDF("a", "b"))
+    more = stored(linked_pairs(texts, stored(remaining_pairs(texts, rows, links, least_similarity), "remaining"), least_similarity), "remaining-linked")
+    links = connected(links.union(more).toDF("a", "b"))
     return (signed.select("id", "digest").join(copies, "digest", "left")
             .select("id", F.coalesce("first", "id").alias("node")).join(links, "node", "left")
             .select(F.col("id").alias(id_col), F.coalesce("root", "node").alias("class_id")))

@@ -142,6 +142,20 @@ def test_near_duplicate_classes_equal_all_pairs(spark, odd_rows):
     assert near_duplicates.near_duplicate_classes(table(spark, [])).count() == 0
 
 
+def test_no_link_is_missed_among_texts_that_share_a_passage(spark):
+    # invented texts: all share 200 words, and each has one partner that is just similar enough
+    passage, rows = prose(1, 200), []
+    for pair in range(300):
+        shared = " ".join(f"both{pair}x{i}" for i in range(10))
+        rows += [(2 * pair + k, f"{passage} {shared} " + " ".join(f"own{pair}x{k}x{i}" for i in range(24))) for k in (0, 1)]
+    bags = {i: set(runs(t)) for i, t in rows}
+    links = {(x, y) for x, y in itertools.combinations(bags, 2) if 10 * len(bags[x] & bags[y]) >= 8 * len(bags[x] | bags[y])}
+    assert links == {(2 * pair, 2 * pair + 1) for pair in range(300)}
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(table(spark, rows)).collect()}
+    assert [link for link in sorted(links) if got[link[0]] != got[link[1]]] == []
+    assert len(set(got.values())) == 300
+
+
 @pytest.mark.parametrize("block_chars", [10**6, 1])
 def test_contamination_equals_a_search_for_every_window(spark, odd_rows, block_chars):
     items = [(1, prose(50, 40)), (2, prose(51, 13)), (3, "Seven! bright CLOUDS"), (10, prose(50, 20)), (5, None), (6, "..."), (None, prose(52, 15))]
