@@ -125,10 +125,9 @@ def mixed_buckets(rows: DataFrame, classes: DataFrame) -> DataFrame:
     return stored(rows.join(mixed, "bucket").groupBy("id", "class").agg(F.sort_array(F.collect_set("bucket")).alias("buckets")), "mixed")
 
 
-def finer_pairs(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs of different classes that agree in two bands, from the buckets that hold several classes."""
+def finer_pairs(open_: DataFrame) -> DataFrame:
+    """Pairs of different classes that agree in two of the ``mixed_buckets``."""
     mixed = F.min("class") != F.max("class")
-    open_ = mixed_buckets(rows, classes)
     two = (open_.select("id", "class", "buckets", F.explode("buckets").alias("one"))
            .select("id", "class", "one", F.explode(F.filter("buckets", lambda b: b > F.col("one"))).alias("other"))
            .select("id", "class", F.xxhash64("one", "other").alias("bucket")))
@@ -146,52 +145,57 @@ def single_runs(text: bytes | None) -> np.ndarray:
 
 
 def frequent_runs(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The runs that most texts share, ascending, and in how many texts each is; at most ``MOST_RUNS``."""
+    """The runs that most texts share, ascending, at most ``MOST_RUNS``, and how many texts have each; 0 if all are of one class."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text in each_text(batch.column(0)):
-                yield pa.RecordBatch.from_arrays([pa.array(single_runs(text).view(np.int64))], ["run"])
+            for i, text in enumerate(each_text(batch.column(1))):
+                runs = single_runs(text).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(runs), batch.column(0)[i].as_py())), pa.array(runs)], ["class", "run"])
 
-    counts = stored(texts.select("text").mapInArrow(run, "run long").groupBy("run").agg(F.count("*").alias("n")).where("n > 1"), "run-counts")
+    counts = texts.select("class", "text").mapInArrow(run, "class long, run long").groupBy("run").agg(
+        F.count("*").alias("n"), (F.min("class") != F.max("class")).alias("mixed"))
+    counts = stored(counts.where("n > 1"), "run-counts")
     least, sent = None, 0
     for n, runs in sorted(counts.groupBy("n").agg(F.count("*")).collect(), reverse=True):
         sent += runs
         if sent > MOST_RUNS:
             break
         least = n
-    found = counts.where(F.col("n") >= F.lit(least)).toArrow()
+    found = counts.where(F.col("n") >= F.lit(least)).select("run", F.expr("if(mixed, n, 0)").alias("n")).toArrow()
     runs, n = found["run"].to_numpy().view(np.uint64), found["n"].to_numpy()
     order = np.argsort(runs)
     return runs[order], n[order]
 
 
-def remaining_pairs(texts: DataFrame, rows: DataFrame, classes: DataFrame, least_similarity: float) -> DataFrame:
-    """All pairs of different classes that can be similar enough, among texts of buckets that hold several classes.
+def remaining_pairs(texts: DataFrame, open_: DataFrame, least_similarity: float) -> DataFrame:
+    """All pairs of different classes that can be similar enough, among the texts of ``mixed_buckets``.
 
-    The runs of all texts have one order, the rarest first. If the first run that two texts
-    share has ``place`` runs before it, they share at most the ``size - place`` runs from
-    there on. So similar texts share a run near the start of both, nearest in the shorter.
+    The runs of all texts have one order: those that only one class has, then the rarest. If
+    the first run that two texts share has ``place`` runs before it, they share at most the
+    ``size - place`` runs from there on. So similar texts share a run near the start of
+    both, nearest in the shorter. Runs of one class link nothing new and are left out.
     """
-    texts = stored(texts.join(mixed_buckets(rows, classes).select("id", "class"), "id").select("id", "class", "text"), "mixed-texts")
+    open_ = open_.select("id", "class")
+    if open_.count() <= MOST_SENT:
+        open_ = F.broadcast(open_)
+    texts = stored(texts.join(open_, "id").select("id", "class", "text"), "mixed-texts")
     known, counts = frequent_runs(texts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, text in enumerate(each_text(batch.column(2))):
                 runs = single_runs(text)
-                n = np.zeros(len(runs), np.int64)
+                n = np.ones(len(runs), np.int64)
                 if len(known):
                     at = np.minimum(np.searchsorted(known, runs), len(known) - 1)
-                    n = np.where(known[at] == runs, counts[at], 0)
-                first = runs[np.lexsort((runs, n))][:int(len(runs) * (1 - least_similarity) + 1e-6) + 1]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(len(first), batch.column(0)[i].as_py())), pa.array(np.full(len(first), batch.column(1)[i].as_py())),
-                    pa.array(np.full(len(first), len(runs))), pa.array(np.arange(len(first))), pa.array(first.view(np.int64))],
-                    ["id", "class", "size", "place", "run"])
+                    n = np.where(known[at] == runs, counts[at], 1)
+                first = np.lexsort((runs, n))[:int(len(runs) * (1 - least_similarity) + 1e-6) + 1]
+                place = np.flatnonzero(n[first])
+                own = [np.full(len(place), x) for x in (batch.column(0)[i].as_py(), batch.column(1)[i].as_py(), len(runs))]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x) for x in (*own, place, runs[first[place]].view(np.int64))], ["id", "class", "size", "place", "run"])
 
     first = stored(texts.mapInArrow(run, "id long, class long, size long, place long, run long"), "first-runs")
-    shared = first.groupBy("run").agg((F.min("class") != F.max("class")).alias("mixed")).where("mixed").select("run")
-    first = stored(first.join(shared, "run", "left_semi"), "shared-runs")
     t = least_similarity
     a, b = first.where(F.col("place") <= F.col("size") * (1 - 2 * t / (1 + t)) + 1e-6).alias("a"), first.alias("b")
     most_shared = F.least(F.expr("a.size - a.place"), F.expr("b.size - b.place"))
@@ -269,9 +273,11 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     distinct = signed.join(copies.select(F.col("first").alias("id")), "id", "left_semi")
     rows = distinct.select("id", F.explode("bands").alias("bucket"))
     links = connected(stored(linked_pairs(texts, stored(candidate_pairs(rows), "candidates"), least_similarity), "linked").toDF("a", "b"))
-    more = stored(linked_pairs(texts, stored(finer_pairs(rows, links), "finer-candidates"), least_similarity), "finer-linked")
+    open_ = mixed_buckets(rows, links)
+    more = stored(linked_pairs(texts, stored(finer_pairs(open_), "finer-candidates"), least_similarity), "finer-linked")
     links = connected(links.union(more).toDF("a", "b"))
-    more = stored(linked_pairs(texts, stored(remaining_pairs(texts, rows, links, least_similarity), "remaining"), least_similarity), "remaining-linked")
+    open_ = mixed_buckets(open_.select("id", F.explode("buckets").alias("bucket")), links)
+    more = stored(linked_pairs(texts, stored(remaining_pairs(texts, open_, least_similarity), "remaining"), least_similarity), "remaining-linked")
     links = connected(links.union(more).toDF("a", "b"))
     return (signed.select("id", "digest").join(copies, "digest", "left")
             .select("id", F.coalesce("first", "id").alias("node")).join(links, "node", "left")
