@@ -4,7 +4,8 @@ A text is a series of runs of five words. Blocks of 2, 4, 8, ... runs each keep
 value of 32 hash functions, and two neighbouring blocks are a window, so a notice always
 lies within a window at most four times its length. Each hash is a band of one row: a whole
 notice misses all of them once in 10,000 times. What a window retrieves is then verified: it must
-hold at least four fifths of the notice's runs.
+hold at least four fifths of the notice's runs, and for every notice of another license a run
+that the other lacks, so that one word such as the version decides.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ NOTICES = {
         "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
     ),
     "GPL-2.0": (
+        "This work is licensed under the GNU General Public License, version 2.",
         "it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License",
     ),
     "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted",),
@@ -65,6 +67,11 @@ class Notices:
                 while block + 1 < len(runs):
                     block *= 2
                 self.levels.setdefault(block, []).append((name, runs, least_hashes(runs, len(runs))[0]))
+        every = [(name, runs) for known in self.levels.values() for name, runs, _ in known]
+        #: By the place of a notice in its level: the runs that tell it from each notice of another license that shares some.
+        self.telling = {block: [[own for other, theirs in every if other != name and np.isin(runs, theirs).any()
+                                 and len(own := np.setdiff1d(runs, theirs))] for name, runs, _ in known]
+                        for block, known in self.levels.items()}
         self.filters = {}
         for block, known in self.levels.items():
             self.filters[block] = np.zeros(1 << 20, bool)
@@ -81,11 +88,14 @@ class Notices:
                 blocks = np.minimum.reduceat(blocks, np.arange(0, len(blocks), 2), axis=0)
             windows = np.minimum(blocks, np.concatenate((blocks[1:], blocks[-1:])))
             likely = np.flatnonzero(self.filters[block][windows >> 12].any(axis=1))
-            for name, wanted, least in self.levels[block]:
-                for i in likely[(windows[likely] == least).any(axis=1)]:
+            if not len(likely):
+                continue
+            found = windows[likely]
+            for (name, wanted, least), telling in zip(self.levels[block], self.telling[block], strict=True):
+                for i in likely[(found == least).any(axis=1)]:
                     own = runs[i * block:(i + 2) * block]
                     share = float(np.isin(wanted, own).mean())
-                    if share >= least_share and share > best.get(name, {"share": 0})["share"]:
+                    if share >= least_share and share > best.get(name, {"share": 0})["share"] and all(np.isin(t, own).any() for t in telling):
                         at = i * block + np.flatnonzero(np.isin(own, wanted))
                         best[name] = {"license": name, "share": share, "first_word": int(at[0]), "last_word": int(at[-1]) + 4}
         return [best[k] for k in sorted(best)]

@@ -226,6 +226,12 @@ def test_license_notices_are_found_anywhere(spark, odd_rows):
     assert not any(r.licenses for r in license_scan.scan_licenses(table(spark, odd_rows)).collect())
 
 
+def test_one_word_decides_the_license(spark):
+    texts = {f"This work is licensed under the GNU General Public License, version {v}.": [f"GPL-{v}.0"] if v > 1 else [] for v in (1, 2, 3)}
+    got = license_scan.scan_licenses(table(spark, list(enumerate(texts)))).collect()
+    assert [r.licenses for r in got] == list(texts.values())
+
+
 def test_classifier_on_unseen_documents(spark, odd_rows):
     def text(i):
         junk = prose(i, 60)
