@@ -39,7 +39,49 @@ NOTICES = {
     "CC-BY-4.0": ("Licensed under CC BY 4.0.", "licensed under a Creative Commons Attribution 4.0 International License"),
     "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    "LGPL-2.0": ("it under the terms of the GNU Library General Public License as published by the Free Software Foundation; either version 2 of the License",),
+    "LGPL-2.1": (
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License",
+    ),
+    "LGPL-3.0": (
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 3 of the License",
+    ),
+    "AGPL-3.0": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License",
+    ),
+    "GFDL-1.2": ("under the terms of the GNU Free Documentation License, Version 1.2",),
+    "GFDL-1.3": ("under the terms of the GNU Free Documentation License, Version 1.3",),
+    "ISC": (
+        "Licensed under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above",
+    ),
+    "0BSD": ("distribute this software for any purpose with or without fee is hereby granted. THE SOFTWARE IS PROVIDED",),
+    "CC0-1.0": (
+        "Licensed under CC0 1.0.",
+        "has waived all copyright and related or neighboring rights to",
+        "Creative Commons CC0 1.0 Universal",
+    ),
+    "Unlicense": ("This is free and unencumbered software released into the public domain.",),
+    "Apache-1.1": ("Licensed under the Apache Software License, Version 1.1.",),
+    "MPL-1.1": ("The contents of this file are subject to the Mozilla Public License Version 1.1",),
+    "CDDL-1.0": ("The contents of this file are subject to the terms of the Common Development and Distribution License",),
+    "EPL-1.0": ("made available under the terms of the Eclipse Public License v1.0",),
+    "EPL-2.0": ("made available under the terms of the Eclipse Public License 2.0", "made available under the terms of the Eclipse Public License v2.0"),
+    "EUPL-1.2": ("Licensed under the EUPL, Version 1.2",),
+    "BSL-1.0": ("Distributed under the Boost Software License, Version 1.0.",),
+    "Zlib": ("In no event will the authors be held liable for any damages arising from the use of this software.",),
+    "Artistic-2.0": ("under the terms of the Artistic License 2.0",),
+    "OFL-1.1": ("licensed under the SIL Open Font License, Version 1.1.",),
 }
+for _code, _name in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivs",
+                     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivs"}.items():
+    for _version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+        _long = f"{_name} {_version}" if _version < "4" else f"{_name.replace('NoDerivs', 'NoDerivatives')} 4.0 International License"
+        NOTICES.setdefault(f"CC-{_code}-{_version}", (f"Licensed under CC {_code} {_version}.", f"licensed under a Creative Commons {_long}"))
 HASHES = 32
 FACTORS = np.random.default_rng(7).integers(1 << 62, 1 << 63, HASHES).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 #: Runs hashed at once.

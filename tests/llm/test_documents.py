@@ -232,6 +232,23 @@ def test_one_word_decides_the_license(spark):
     assert [r.licenses for r in got] == list(texts.values())
 
 
+def test_licenses_in_the_words_of_their_users(spark):
+    # invented sentences around the usual wording of each license
+    gnu = "This library is free software; you can redistribute it and/or modify it under the terms of the GNU {} General Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    texts = {
+        gnu.format("Lesser", "2.1"): "LGPL-2.1", gnu.format("Lesser", "3"): "LGPL-3.0", gnu.format("Affero", "3"): "AGPL-3.0", gnu.format("", "2"): "GPL-2.0",
+        "Copyright 2020 A. Person. Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.": "ISC",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.": "CC0-1.0",
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy it.": "Unlicense",
+        "This page is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.": "CC-BY-NC-SA-4.0",
+        "Photos are licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": "CC-BY-SA-3.0",
+        "Text is licensed under a Creative Commons Attribution 3.0 United States License.": "CC-BY-3.0",
+    }
+    got = license_scan.scan_licenses(table(spark, list(enumerate(texts)))).collect()
+    assert [r.licenses for r in got] == [[name] for name in texts.values()]
+
+
 def test_classifier_on_unseen_documents(spark, odd_rows):
     def text(i):
         junk = prose(i, 60)
