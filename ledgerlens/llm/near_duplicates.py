@@ -285,9 +285,22 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_similarity: float = 0.8) -> DataFrame:
-    """The rows of ``docs``, all columns unchanged, that come first in their class of near duplicates."""
-    others = near_duplicate_classes(docs, id_col, text_col, least_similarity).where(F.col(id_col) != F.col("class_id"))
-    return docs.join(others.select(id_col), id_col, "left_anti").select(docs.columns)
+    """One row of ``docs``, all columns unchanged, for each class of near duplicates: that with the least id.
+
+    Rows are told apart by a key of their own, so repeated ids and rows without an id count as any others.
+    """
+    key = "row_key"
+    while key in docs.columns:
+        key += "_"
+    rows = stored(docs.withColumn(key, F.monotonically_increasing_id()), "keyed")
+    classes = stored(near_duplicate_classes(rows, key, text_col, least_similarity), "classes")
+    shared = classes.where(F.col(key) != F.col("class_id"))
+    shared = classes.join(shared.select("class_id").distinct(), "class_id", "left_semi")
+    first = F.struct(F.col(id_col).isNull(), F.col(id_col), F.col(key))
+    kept = (rows.select(id_col, key).join(shared, key).groupBy("class_id").agg(F.min(first).alias("first"))
+            .select(F.col("first")[key].alias(key)))
+    others = shared.select(key).join(kept, key, "left_anti")
+    return rows.join(others, key, "left_anti").select(docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -142,6 +142,13 @@ def test_near_duplicate_classes_equal_all_pairs(spark, odd_rows):
     assert near_duplicates.near_duplicate_classes(table(spark, [])).count() == 0
 
 
+def test_one_row_stays_of_repeated_rows(spark):
+    rows = [(7, prose(7, 80)), (7, prose(7, 80)), (None, prose(6, 80)), (None, prose(6, 80)), (9, prose(8, 80)), (3, prose(8, 80)), (None, prose(8, 80)), (1, None), (1, None)]
+    kept = near_duplicates.keep_one_of_each(table(spark, rows))
+    assert kept.columns == table(spark, []).columns
+    assert collections.Counter((r.doc_id, r.text) for r in kept.collect()) == collections.Counter([rows[0], rows[2], rows[5], rows[7], rows[8]])
+
+
 def test_no_link_is_missed_among_texts_that_share_a_passage(spark):
     # invented texts: all share 200 words, and each has one partner that is just similar enough
     passage, rows = prose(1, 200), []
