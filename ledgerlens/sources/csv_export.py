@@ -37,6 +37,7 @@ def standard_header(names: list[str]) -> dict[str, int]:
 
 def file_fields(content: str) -> tuple[list[tuple[int, str, str]], str | None]:
     """The non-empty fields of one file as (record, column, value), or none and the reason if it can't be read."""
+    csv.field_size_limit(max(csv.field_size_limit(), len(content)))  # a field may be as long as its file
     records = csv.reader(io.StringIO(content, newline=""), strict=True)
     out = []
     try:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ledgerlens.sources import sql_dump, workbook
+from ledgerlens.sources import csv_export, sql_dump, workbook
 from ledgerlens.sources.raw import RAW_SCHEMAS
 
 DUMP = (
@@ -64,3 +64,8 @@ def test_workbook_header_promotion(spark):
     assert got[("w1.xlsx", 3, "other_assets")] == "12.5"
     assert got[("w2.xlsx", 1, "total_liabilities")] == "7"
     assert not any(k[0] == "w1.xlsx" and k[1] == 0 for k in got)
+
+
+def test_csv_fields_of_any_length_are_read():
+    long = "x" * 200_000
+    assert csv_export.file_fields(f"symbol,note\nABC,{long}\n") == ([(1, "symbol", "ABC"), (1, "note", long)], None)
