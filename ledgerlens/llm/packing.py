@@ -8,11 +8,8 @@ of each task are few. They are gathered in groups and joined end to end.
 from __future__ import annotations
 
 import os
-import unicodedata
 import zlib
-from collections.abc import Callable, Iterator
-from functools import lru_cache
-from string import punctuation
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,72 +17,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import BLOCK, each_text, read_table, stored
-
-#: Words whose ids a task remembers before it starts afresh.
-REMEMBERED = 250_000
-LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
-
-
-def _byte_letters() -> str:
-    """Byte-level vocabularies write each byte as one printable character: itself, or else the next from 256 on."""
-    others = iter(range(256, 512))
-    return "".join(chr(b if 33 <= b <= 126 or 161 <= b <= 172 or 174 <= b <= 255 else next(others)) for b in range(256))
-
-
-class WordIds(dict):
-    """Ids of words by a lower-casing byte-level tokenizer with word ends, as unsigned 32-bit little-endian bytes.
-
-    Such a tokenizer drops white space and cuts between letters and punctuation, so a
-    text's ids are those of its words in a row. Each word is tokenized when first met.
-    """
-
-    def __init__(self, tokenizer):
-        super().__init__()
-        self.tokenizer, self.model, self.letters = tokenizer, tokenizer.model, _byte_letters()
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        text = word.decode()
-        stem = text.rstrip(punctuation)
-        if stem != text and stem and stem[-1].isalnum() and "'" not in text:
-            cut = len(stem.encode())
-            ids = self[word[:cut]] + self[word[cut:]]
-        elif text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text):
-            ids = _packed([t.id for t in self.model.tokenize(word.decode("latin-1").translate(self.letters))])
-        else:
-            ids = _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        self[word] = ids
-        return ids
-
-    def of(self, text: bytes) -> bytes:
-        parts, start = [], 0
-        while start < len(text):
-            end = text.find(b" ", start + BLOCK)
-            end = end if end >= 0 else len(text)
-            parts.append(b"".join(map(self.__getitem__, text[start:end].translate(LOWER).split())))
-            start = end
-        return b"".join(parts)
-
-
-def _packed(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
-
-
-@lru_cache(maxsize=1)
-def text_encoder(path: str) -> Callable[[bytes], bytes]:
-    """A function from a text in UTF-8 to its ids; strings of special tokens are ordinary text.
-
-    A Python worker keeps it, and the words it remembers, for its next tasks.
-    """
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    if getattr(tokenizer.model, "end_of_word_suffix", None) and "lowercase" in str(tokenizer.normalizer).lower():
-        return WordIds(tokenizer).of
-    return lambda text: _packed(tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+from .common import each_text, read_table, stored
+from .tokens import packed as id_bytes
+from .tokens import text_encoder
 
 
 class Windows:
@@ -144,7 +78,7 @@ class Sequences:
         return out
 
 
-def _first_id(series: int) -> int:
+def first_id(series: int) -> int:
     """Ids of one task's sequences start here; no other task of any series reaches them."""
     return (series << 60) | (TaskContext.get().partitionId() << 32)
 
@@ -164,12 +98,12 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     id_type = rows.schema["doc_id"].dataType.simpleString()
     schema = (f"sequence_id long, tokens array<int>, pieces array<struct<doc_id: {id_type}, start: long, length: long, "
               "offset: long, doc_tokens: long>>, open boolean")
-    end = _packed([end_id])
+    end = id_bytes([end_id])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, windows, out = text_encoder(tokenizer_path), Windows(size, open_windows), None
         for batch in batches:
-            out = out or Sequences(batch.column(0).type, _first_id(0))
+            out = out or Sequences(batch.column(0).type, first_id(0))
             for doc, text in zip(batch.column(0).to_pylist(), each_text(batch.column(1)), strict=True):
                 ids = encode(text or b"") + end
                 total = len(ids) // 4
@@ -187,7 +121,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, window, room = None, [], size
         for batch in batches:
-            out = out or Sequences(batch.schema.field("pieces").type.value_type.field("doc_id").type, _first_id(1))
+            out = out or Sequences(batch.schema.field("pieces").type.value_type.field("doc_id").type, first_id(1))
             for tokens, pieces in zip(batch.column("tokens"), batch.column("pieces").to_pylist(), strict=True):
                 ids = tokens.values.to_numpy().astype("<u4").tobytes()
                 for p in pieces:
