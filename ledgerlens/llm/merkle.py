@@ -51,7 +51,7 @@ def numbered(rows: DataFrame, order: list[str]) -> DataFrame:
     tree = Window.partitionBy("tree")
     shares = dealt.groupBy("tree", "task").agg(F.min("row").alias("first"), F.count("*").alias("n"))
     before = F.sum("n").over(tree.orderBy("task")) - F.col("n")
-    shares = shares.select("tree", "task", (before - F.col("first")).alias("shift"), F.sum("n").over(tree).alias("size"))
+    shares = stored(shares.select("tree", "task", (before - F.col("first")).alias("shift"), F.sum("n").over(tree).alias("size")), "shares")
     return dealt.join(shares, ["tree", "task"]).withColumn("position", F.col("row") + F.col("shift")).drop("row", "task", "shift")
 
 
@@ -91,7 +91,10 @@ def descend(nodes: DataFrame, runs: DataFrame, arity: int) -> DataFrame:
 
 
 def with_paths(leaves: DataFrame, levels: list[DataFrame], tops: DataFrame, arity: int) -> DataFrame:
-    """``leaves`` with the columns of ``tops`` (one row per ``tree``) and the whole ``path``, which ends with that of ``tops``."""
+    """``leaves`` with the columns of ``tops`` (one row per ``tree``) and the whole ``path``, which ends with that of ``tops``.
+
+    Each level's paths are stored, so no plan spans more than two levels.
+    """
     above = None
     for level in reversed(levels):
         last = level.where(F.col("size") <= arity).select("tree", "run", "nodes").join(tops, "tree")
@@ -99,7 +102,7 @@ def with_paths(leaves: DataFrame, levels: list[DataFrame], tops: DataFrame, arit
             inner = level.where(F.col("size") > arity).select("tree", F.col("run").alias("position"), F.col("nodes").alias("own"))
             inner = descend(inner, above, arity).withColumnsRenamed({"position": "run", "own": "nodes"})
             last = last.unionByName(inner)
-        above = last
+        above = stored(last, "paths")
     lone = leaves.where("size = 1").join(tops, "tree")
     return lone if above is None else lone.unionByName(descend(leaves.where("size > 1"), above, arity))
 
@@ -118,5 +121,6 @@ def manifest(rows: DataFrame, leaf_col: str, group_col: str, order_col: str, ari
     groups = numbered(subroots.select(F.lit("").alias("tree"), F.col("tree").alias("group"), "node"), ["group"])
     roots, top_levels = grow(groups, arity)
     whole = roots.select("tree", F.col("node").alias("root"), F.array().cast(f"array<{STEP}>").alias("path"))
-    tops = with_paths(groups, top_levels, whole, arity).select(F.col("group").alias("tree"), F.col("node").alias("subroot"), "root", "path")
+    tops = with_paths(groups, top_levels, stored(whole, "root"), arity)
+    tops = stored(tops.select(F.col("group").alias("tree"), F.col("node").alias("subroot"), "root", "path"), "subroots")
     return with_paths(leaves, levels, tops, arity).select("kept.*", "subroot", "root", "path")
