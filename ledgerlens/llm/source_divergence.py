@@ -21,7 +21,7 @@ from .common import blocks, each_text, read_table, stored
 #: Lower-cases A-Z and turns every other ASCII byte that is no letter into a space.
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
 #: Counts that a task gathers before it sends them on.
-HELD = 200_000
+HELD = 400_000
 #: Shares compared at once.
 CELLS = 1 << 20
 BILLION = 1_000_000_000
@@ -39,17 +39,24 @@ def collapsed(docs: DataFrame) -> DataFrame:
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
-    """``n`` occurrences of each ``term`` in how many ``docs``, by ``lang`` and ``source``."""
+    """``n`` occurrences of each ``term`` in how many ``docs``, by ``lang`` and ``source``, partitioned by language and term.
+
+    Tasks send a term's counts in all sources as one row, so its text travels once.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[tuple[str, str], dict[bytes, list[int]]] = defaultdict(dict)
+        found: dict[tuple[str, str], dict[bytes, int]] = defaultdict(dict)  # n in the upper bits, docs in the lower 40
+        held = 0
 
-        def counted() -> pa.RecordBatch:
-            rows = [(lang, source, term, n, docs) for (lang, source), terms in found.items() for term, (n, docs) in terms.items()]
-            langs, sources, terms, ns, docs = zip(*rows, strict=True)
-            return pa.RecordBatch.from_arrays([pa.array(langs), pa.array(sources), pa.array(terms, pa.binary()).cast(pa.string()),
-                                               pa.array(ns, pa.int64()), pa.array(docs, pa.int64())], ["lang", "source", "term", "n", "docs"])
+        def counted() -> list[pa.RecordBatch]:
+            sizes, both = [len(terms) for terms in found.values()], [x for terms in found.values() for x in terms.values()]
+            rows = pa.table({
+                "lang": pa.array(np.repeat(np.array([lang for lang, _ in found], object), sizes), pa.string()),
+                "term": pa.array((t for terms in found.values() for t in terms), pa.binary()).cast(pa.string()),
+                "source": pa.array(np.repeat(np.array([source for _, source in found], object), sizes), pa.string()),
+                "n": pa.array([x >> 40 for x in both], pa.int64()), "docs": pa.array([x & ((1 << 40) - 1) for x in both], pa.int64())})
+            found.clear()
+            return rows.group_by(["lang", "term"], use_threads=False).aggregate([(c, "list") for c in ("source", "n", "docs")]).to_batches(10_000)
 
-        held = 0
         for batch in batches:
             langs, sources = batch.column(0).to_pylist(), batch.column(2)
             for i, text in enumerate(each_text(batch.column(1))):
@@ -60,21 +67,18 @@ def term_counts(docs: DataFrame) -> DataFrame:
                     mine, times = found[langs[i], copies["source"]], copies["n"]
                     held -= len(mine)
                     for term, n in terms.items():
-                        if term in mine:
-                            mine[term][0] += n * times
-                            mine[term][1] += times
-                        else:
-                            mine[term] = [n * times, times]
+                        mine[term] = mine.get(term, 0) + ((n * times) << 40) + times
                     held += len(mine)
                     if held >= HELD:
-                        yield counted()
-                        found.clear()
+                        yield from counted()
                         held = 0
         if held:
-            yield counted()
+            yield from counted()
 
-    parts = collapsed(docs).select("lang", "text", "sources").mapInArrow(run, "lang string, source string, term string, n long, docs long")
-    return parts.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    parts = collapsed(docs).select("lang", "text", "sources").mapInArrow(
+        run, "lang string, term string, source array<string>, n array<long>, docs array<long>")
+    parts = parts.repartition("lang", "term").select("lang", "term", F.inline(F.arrays_zip("source", "n", "docs")))
+    return parts.groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 
 def share(count: Column, total: Column, terms: Column) -> Column:
