@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -60,6 +60,20 @@ def each_text(column: pa.Array) -> Iterator[bytes | None]:
         yield from column.slice(at, 256).cast(pa.binary()).to_pylist()
 
 
+def rows_where(docs: DataFrame, text_col: str, judge: Callable[[], Callable[[bytes | None], bool]]) -> DataFrame:
+    """The rows of ``docs`` whose text is judged true, all columns unchanged. Only texts go to Python, and only booleans come back.
+
+    ``judge`` is called once in every task and returns the function that judges its texts.
+    """
+    @F.arrow_udf("boolean")
+    def judged(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        keeps = judge()
+        for batch in batches:
+            yield pa.array([keeps(text) for text in each_text(batch)], pa.bool_())
+
+    return docs.where(judged(F.col(text_col)))
+
+
 def blocks(data: bytes, size: int = BLOCK) -> Iterator[bytes]:
     """Pieces of at most ``size`` bytes, cut at spaces; only a word longer than that is cut inside."""
     start = 0

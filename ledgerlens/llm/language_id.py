@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import bounded_sample, read_table, split_remainder
+from .common import bounded_sample, each_text, read_table, rows_where, split_remainder
 
 UNKNOWN = "und"
 #: Characters counted at once, so that memory stays bounded for any length of text.
@@ -40,14 +40,14 @@ def _summed(codes: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.nda
     return codes[starts], np.add.reduceat(counts, starts) if len(codes) else counts
 
 
-def gram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """The 1- to 3-grams of a text's words, as exact codes, with counts.
+def gram_counts(data: bytes | None) -> tuple[np.ndarray, np.ndarray]:
+    """The 1- to 3-grams of a UTF-8 text's words, as exact codes, with counts.
 
     Words are runs of letters, lower-cased, with a space at either end. A gram's code
     joins its code points, 21 bits each.
     """
-    parts = []
-    for at in range(0, len(text or ""), CHARS):
+    parts, text = [], (data or b"").decode()
+    for at in range(0, len(text), CHARS):
         points = np.frombuffer(text[at:at + CHARS].lower().encode("utf-32-le"), np.uint32)
         letter = _letters()[points]
         after = np.concatenate(([False], letter[:-1]))
@@ -73,7 +73,7 @@ class Profiles:
     ranks: np.ndarray
     size: int
 
-    def identify(self, text: str | None) -> tuple[str, float]:
+    def identify(self, text: bytes | None) -> tuple[str, float]:
         """The language with the least out-of-place distance (the first by name, if equal) and how well it fits, 0 to 1."""
         codes, counts = gram_counts(text)
         if not len(codes) or not self.languages:
@@ -99,7 +99,7 @@ def fit_profiles(labelled: DataFrame, key: str = "doc_id", text_col: str = "text
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: dict[str, list] = {}
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            for lang, text in zip(batch.column(0).to_pylist(), each_text(batch.column(1)), strict=True):
                 found.setdefault(lang, []).append(gram_counts(text))
             for lang, parts in found.items():
                 codes, counts = _summed(*(np.concatenate(x) for x in zip(*parts, strict=True)))
@@ -123,7 +123,7 @@ def identify_languages(docs: DataFrame, profiles: Profiles, id_col: str = "doc_i
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [profiles.identify(t) for t in batch.column(1).to_pylist()]
+            found = [profiles.identify(t) for t in each_text(batch.column(1))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())],
                 [id_col, "lang_pred", "score"])
@@ -133,15 +133,12 @@ def identify_languages(docs: DataFrame, profiles: Profiles, id_col: str = "doc_i
 
 
 def keep_known_languages(docs: DataFrame, profiles: Profiles, text_col: str = "text", least_score: float = 0.1) -> DataFrame:
-    """The rows of ``docs``, all columns unchanged, whose text fits a known language at least a little."""
-    at = docs.columns.index(text_col)
+    """The rows of ``docs``, all columns unchanged, whose text fits a known language at least a little. Texts without letters go."""
+    def known(text: bytes | None) -> bool:
+        lang, score = profiles.identify(text)
+        return lang != UNKNOWN and score >= least_score
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = map(profiles.identify, batch.column(at).to_pylist())
-            yield batch.filter(pa.array([lang != UNKNOWN and score >= least_score for lang, score in found], pa.bool_()))
-
-    return docs.mapInArrow(run, docs.schema)
+    return rows_where(docs, text_col, lambda: known)
 
 
 def training_documents(docs: DataFrame) -> DataFrame:

@@ -215,7 +215,7 @@ def linked_pairs(texts: DataFrame, pairs: DataFrame, least_similarity: float) ->
         last, bag = None, None
         for batch in batches:
             keep = []
-            for own, leader in zip(batch.column(2).cast(pa.binary()).to_pylist(), batch.column(3).cast(pa.binary()).to_pylist(), strict=True):
+            for own, leader in zip(each_text(batch.column(2)), each_text(batch.column(3)), strict=True):
                 if leader != last:
                     last, bag = leader, shingle_bag(leader)
                 keep.append(similarity(shingle_bag(own), bag) >= least_similarity)

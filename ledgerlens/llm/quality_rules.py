@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from .common import each_text, read_table
+from .common import each_text, read_table, rows_where
 
 SPACES = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
@@ -105,10 +105,11 @@ class Rule:
     rejects: Callable[[Measures], bool]
 
 
-def too_short_or_repetitive(m: Measures) -> bool:
-    """The base rule: under 50 words, or over half of them in repeated runs of three."""
-    return m.n_words < 50 or 100 * m.n_repeat_words > 50 * m.n_words
-
+#: Every text must have 50 words, and at most half of them in repeated runs of three.
+BASE = (
+    Rule("too_short", lambda m: m.n_words < 50),
+    Rule("repeated_runs", lambda m: 100 * m.n_repeat_words > 50 * m.n_words),
+)
 
 #: Limits as published for large web corpora; the word length leaves room for compounding languages.
 RULES = (
@@ -162,7 +163,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                 m = Measures(text)
                 for k in REPORT:
                     out[k].append(getattr(m, k))
-                out["base_failed"].append(failed := too_short_or_repetitive(m))
+                out["base_failed"].append(failed := any(r.rejects(m) for r in BASE))
                 out["kept"].append(not failed and cascade.keeps(m))
             types = [pa.int64()] * len(REPORT) + [pa.bool_()] * 2
             yield pa.RecordBatch.from_arrays(
@@ -176,16 +177,15 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 def keep_good_documents(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES,
                         profile_docs: int = 200) -> DataFrame:
-    """The rows of ``docs``, all columns unchanged, whose text passes the base rule and the cascade."""
-    at = docs.columns.index(text_col)
+    """The rows of ``docs``, all columns unchanged, whose text passes every rule of the cascade, ``BASE`` included.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cascade = Cascade(rules, profile_docs)
-        for batch in batches:
-            texts = map(Measures, each_text(batch.column(at)))
-            yield batch.filter(pa.array([not too_short_or_repetitive(m) and cascade.keeps(m) for m in texts], pa.bool_()))
+    Null and empty texts go, and repeated rows are judged alike.
+    """
+    def judge() -> Callable[[bytes | None], bool]:
+        cascade = Cascade((*BASE, *rules), profile_docs)
+        return lambda text: cascade.keeps(Measures(text))
 
-    return docs.mapInArrow(run, docs.schema)
+    return rows_where(docs, text_col, judge)
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -95,7 +95,7 @@ def test_gram_counts_are_exact():
         grams.update(c for c in w if c != " ")
         grams.update(w[i:i + 2] for i in range(len(w) - 1))
         grams.update(w[i:i + 3] for i in range(len(w) - 2))
-    codes, counts = language_id.gram_counts(text)
+    codes, counts = language_id.gram_counts(text.encode())
     got = {"".join(chr(c >> s & 0x1FFFFF) for s in (42, 21, 0) if c >> s): n for c, n in zip(codes.tolist(), counts.tolist(), strict=True)}
     assert got == dict(grams)
 
@@ -163,8 +163,8 @@ def test_no_link_is_missed_among_texts_that_share_a_passage(spark):
     assert len(set(got.values())) == 300
 
 
-@pytest.mark.parametrize("block_chars", [10**6, 1])
-def test_contamination_equals_a_search_for_every_window(spark, odd_rows, block_chars):
+@pytest.mark.parametrize("block_words", [10**6, 15])
+def test_contamination_equals_a_search_for_every_window(spark, odd_rows, block_words):
     items = [(1, prose(50, 40)), (2, prose(51, 13)), (3, "Seven! bright CLOUDS"), (10, prose(50, 20)), (5, None), (6, "..."), (None, prose(52, 15))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     part = items[0][1].split()
@@ -176,7 +176,7 @@ def test_contamination_equals_a_search_for_every_window(spark, odd_rows, block_c
         w = words(text)
         for i in range(max(1, len(w) - 12) if w else 0):
             windows[tuple(w[i:i + 13])].add(item)
-    got = decontamination.find_contamination(table(spark, rows), benchmark, block_chars=block_chars).collect()
+    got = decontamination.find_contamination(table(spark, rows), benchmark, block_words=block_words).collect()
     assert len(got) == len(rows)
     for (_, text), r in zip(rows, got, strict=True):
         w, hit, found = words(text), set(), set()
@@ -190,8 +190,6 @@ def test_contamination_equals_a_search_for_every_window(spark, odd_rows, block_c
         assert [x for s in r.spans for x in words(text[s.start:s.end])] == [w[i] for i in sorted(hit)]
     clean = decontamination.drop_contaminated(table(spark, rows), benchmark)
     assert clean.columns == table(spark, []).columns and clean.count() == sum(not r.contaminated for r in got)
-    with pytest.raises(ValueError):
-        decontamination.find_contamination(table(spark, rows), benchmark, most_chars=10)
 
 
 def test_every_token_is_packed_once(spark, odd_rows):
