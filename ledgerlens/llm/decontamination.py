@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from array import array
 from bisect import bisect
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import isqrt
 
 import ahocorasick
@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import WORD_BYTES, each_text, read_table, stored
+from .common import WORD_BYTES, each_text, read_table, rows_where, stored
 
 WINDOW = 13
 #: Benchmark words in one automaton, which then takes about 100 MB.
@@ -145,7 +145,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     and null ids are kept; other columns are not read. A benchmark of more than
     ``block_words`` is searched for in blocks, each with a pass over the documents.
     """
-    blocks = benchmark_blocks(benchmark, item_col, item_text_col, window, block_words)
+    rows = docs.select(F.col(id_col), F.col(text_col).alias("text"))
+    return search_blocks(rows, benchmark_blocks(benchmark, item_col, item_text_col, window, block_words), window, least_percent)
+
+
+def search_blocks(rows: DataFrame, blocks: list[Broadcast], window: int, least_percent: int) -> DataFrame:
+    """``find_contamination`` for ``rows`` of an id and ``text``."""
+    id_col = rows.columns[0]
 
     def report(ids: pa.Array, found: Iterator[tuple[bytes | None, int, list[tuple[int, int]], set[str]]]) -> pa.RecordBatch:
         n_words, n_hit, items, spans = [], [], [], []
@@ -183,7 +189,6 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
             parts = zip(each_text(batch.column(1)), batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)
             yield report(batch.column(0), ((text, len(words_of(text)), list(zip(h[::2], h[1::2], strict=True)) if h else [], n or []) for text, h, n in parts))
 
-    rows = docs.select(F.col(id_col), F.col(text_col).alias("text"))
     schema = (f"`{id_col}` {rows.schema[0].dataType.simpleString()}, n_words long, n_hit long, items array<string>, "
               "spans array<struct<start: long, end: long>>, contaminated boolean")
     if len(blocks) == 1:
@@ -197,10 +202,24 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     return rows.withColumn("digest", digest).join(stored(found, "hits"), "digest", "left").select(F.col(id_col), "text", "hits", "names").mapInArrow(gather, schema)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
+                      window: int = WINDOW, least_percent: int = 5, block_words: int = BLOCK_WORDS) -> DataFrame:
     """The rows of ``docs``, all columns unchanged, that are not contaminated. Null and empty texts stay; equal texts are judged alike."""
+    blocks = benchmark_blocks(benchmark, item_col, item_text_col, window, block_words)
+    if len(blocks) == 1:
+        def judge() -> Callable[[bytes | None], bool]:
+            matcher = Matcher(blocks[0].value, window)
+
+            def clean(text: bytes | None) -> bool:
+                words = words_of(text)
+                hit = sum(end - first for first, end in stretches(matcher.find(words)[0]))
+                return not hit or 100 * hit < least_percent * len(words)
+
+            return clean
+
+        return rows_where(docs, text_col, judge)
     key = F.sha2(F.col(text_col), 256)
-    judged = find_contamination(docs.select(key.alias("key"), F.col(text_col).alias("text")), benchmark, "key", "text", **options)
+    judged = search_blocks(docs.select(key.alias("key"), F.col(text_col).alias("text")), blocks, window, least_percent)
     bad = stored(judged.where("contaminated").select(F.col("key").alias("contaminated_key")).distinct(), "contaminated")
     return docs.join(bad, key == bad["contaminated_key"], "left_anti")
 

@@ -294,12 +294,11 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         key += "_"
     rows = stored(docs.withColumn(key, F.monotonically_increasing_id()), "keyed")
     classes = stored(near_duplicate_classes(rows, key, text_col, least_similarity), "classes")
-    shared = classes.where(F.col(key) != F.col("class_id"))
-    shared = classes.join(shared.select("class_id").distinct(), "class_id", "left_semi")
     first = F.struct(F.col(id_col).isNull(), F.col(id_col), F.col(key))
-    kept = (rows.select(id_col, key).join(shared, key).groupBy("class_id").agg(F.min(first).alias("first"))
-            .select(F.col("first")[key].alias(key)))
-    others = shared.select(key).join(kept, key, "left_anti")
+    kept = rows.select(id_col, key).join(classes, key).groupBy("class_id").agg(F.min(first).alias("first")).select(F.col("first")[key].alias(key))
+    others = stored(classes.select(key).join(kept, key, "left_anti"), "others")
+    if others.count() <= MOST_SENT:
+        others = F.broadcast(others)
     return rows.join(others, key, "left_anti").select(docs.columns)
 
 

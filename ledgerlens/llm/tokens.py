@@ -18,7 +18,7 @@ import numpy as np
 from .common import BLOCK
 
 #: Words whose ids a task remembers before it starts afresh.
-REMEMBERED = 60_000
+REMEMBERED = 150_000
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 #: How byte-level tokenizers cut a text before they merge bytes.
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
