@@ -1,4 +1,4 @@
-"""Audit and search jobs: restated amounts, quarterly totals and statements with their scores."""
+"""Audit and search jobs: restated amounts, changed labels, sources against each other, quarterly totals, statement search."""
 
 from __future__ import annotations
 
@@ -7,12 +7,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..plans.panel import Panel
 from ..plans.warehouse import (
-    KEY, LINEAGE_ORDER, PROFIT_LOSS, SPECS, clean_statements, fill_amounts, last_per_key, with_reasons,
+    BALANCE_SHEET, KEY, LINEAGE_ORDER, PROFIT_LOSS, SPECS, WarehouseLoad, clean_statements, fill_amounts, last_per_key, winning_rows,
+    with_reasons,
 )
 from ..sources.raw import read_raw
-from .common import load
-from .scoring import health_score_labels
+from .common import ALL_STATEMENTS, file_date, load
+from .ingest import sql_dump_tables, workbook_balance_sheets, workbook_fields
+from .scoring import features_of, health_score_labels, scores_of
 
 AUDIT_COLUMNS = ["table_name", *KEY, "item", "source_file", "source_row", "old_value", "new_value"]
 #: Quarter of a fiscal year that ends in March, by the quarter's last month.
@@ -65,3 +68,43 @@ def statement_search(spark: SparkSession, source_dir: str, symbol: str | None =
         facts = facts.where(F.col("fiscal_year") == fiscal_year)
     found = facts.join(scores, KEY, "left").select(*KEY, "revenue", "net_profit", "net_profit_margin_pct", "score_4dp", "label")
     return found if label is None else found.where(F.upper("label") == label.strip().upper())
+
+
+def changed_labels(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Company-periods whose label differs between two scorings, or that only one of them has."""
+    def side(scores: DataFrame, name: str) -> DataFrame:
+        return scores.select(*KEY, F.col("score_4dp").alias(f"score_{name}"), F.col("label").alias(f"label_{name}"))
+
+    both = side(before, "before").join(side(after, "after"), KEY, "full")
+    return both.where(~F.col("label_before").eqNullSafe(F.col("label_after"))).select(
+        *KEY, "score_before", "label_before", "score_after", "label_after")
+
+
+def rescoring_impact(spark: SparkSession, source_dir: str, cutoff: str = "2026-03-01") -> DataFrame:
+    """Health labels that changed with the files of ``cutoff`` and later, including companies that only moved against others.
+
+    Files without a date in their name count as new.
+    """
+    raw, quotes = {t: read_raw(spark, source_dir, t) for t in ALL_STATEMENTS}, read_raw(spark, source_dir, "quotes")
+    early = {t: rows.where(file_date() < F.lit(cutoff).cast("date")) for t, rows in raw.items()}
+    before, after = (scores_of(features_of(Panel(WarehouseLoad(tables), quotes))) for tables in (early, raw))
+    return changed_labels(before, after)
+
+
+def differing_amounts(source: str, ours: DataFrame, exported: DataFrame, amounts: list[str]) -> DataFrame:
+    """Each amount of ``ours`` that differs from the exported one of the same company-period; null differs from every number."""
+    theirs = exported.select(*KEY, F.struct(*amounts).alias("exported"))
+    items = F.explode(F.array(*[F.struct(F.lit(a).alias("item"), F.col(a).alias("source_value"), F.col("exported")[a].alias("exported_value"))
+                                for a in amounts])).alias("found")
+    return (ours.join(theirs, KEY, "left").select(F.lit(source).alias("source"), *KEY, items).select("source", *KEY, "found.*")
+            .where(~F.col("source_value").eqNullSafe(F.col("exported_value"))))
+
+
+def source_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every amount on which the SQL dumps or the workbooks disagree with the statement exports."""
+    loaded = load(spark, source_dir, ("companies", "profitandloss", "balancesheet"))
+    inserts = sql_dump_tables(spark, source_dir)["profitandloss"].withColumnsRenamed({"file_name": "source_file", "id": "source_row"})
+    dump = winning_rows(with_reasons(clean_statements(inserts, PROFIT_LOSS), loaded.company_dimension), PROFIT_LOSS)
+    workbook, _ = workbook_balance_sheets(workbook_fields(spark, source_dir)[0], loaded.company_dimension)
+    return differing_amounts("dump", dump, loaded.winners("profitandloss"), list(PROFIT_LOSS.amounts)).unionByName(
+        differing_amounts("workbook", workbook, loaded.winners("balancesheet"), list(BALANCE_SHEET.amounts)))

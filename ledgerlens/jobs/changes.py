@@ -94,8 +94,9 @@ def period_dimension_extend(spark: SparkSession, source_dir: str, cutoff: str =
 def last_requests(requests: DataFrame, entity: str, *more: str) -> DataFrame:
     """The newest change request for each thing of one kind; ``created`` tells whether any request creates it.
 
-    Names, symbols and labels match whatever their case and outer spaces.
+    Names, symbols and labels match whatever their case and outer spaces, and periods however they are written.
     """
+    requests = requests.withColumn("period_name", standardize_period(F.col("year")))
     own = requests.where(F.lower("entity") == entity).select(
         F.upper(F.trim("key")).alias("id"), *more, F.lower("op").alias("op"), "change_id",
         *[c for c in ("name", "sector_name", "industry", "revenue", "net_profit")])
@@ -126,11 +127,18 @@ def changed_sectors(sectors: DataFrame, changes: DataFrame) -> tuple[DataFrame,
     return kept.unionByName(fresh), names.select("old_name", "new_name")
 
 
-def changed_companies(companies: DataFrame, changes: DataFrame, renamed: DataFrame) -> DataFrame:
+def changed_companies(companies: DataFrame, changes: DataFrame, renamed: DataFrame, sectors: DataFrame) -> DataFrame:
     """The new company dimension. Companies of a deleted sector go; a null field clears the old value.
 
     A company must have a name: an update without one keeps the old name, a create without one is refused.
+    A request may name a sector by its old name. A company whose request names a sector that
+    ``sectors``, the new dimension, lacks has none.
     """
+    named = (renamed.where("new_name IS NOT NULL").select(F.upper("old_name").alias("wanted"), "new_name", F.lit(1).alias("place"))
+             .unionByName(sectors.select(F.upper("sector_name").alias("wanted"), F.col("sector_name").alias("new_name"), F.lit(0).alias("place")))
+             .groupBy("wanted").agg(F.min_by("new_name", "place").alias("known_sector")))
+    changes = (changes.withColumn("wanted", F.upper(F.trim("sector_name"))).join(named, "wanted", "left")
+               .withColumn("sector_name", F.col("known_sector")))
     old = (companies.join(renamed, companies["sector_name"] == renamed["old_name"], "left")
            .where("old_name IS NULL OR new_name IS NOT NULL")
            .select(*[F.coalesce("new_name", "sector_name").alias(c) if c == "sector_name" else F.col(c) for c in companies.columns]))
@@ -151,11 +159,10 @@ def changed_companies(companies: DataFrame, changes: DataFrame, renamed: DataFra
 
 def changed_profit_loss(fact: DataFrame, changes: DataFrame) -> DataFrame:
     """The fact with revenue and net profit set, lines deleted or created; derived margins follow, null amounts are 0."""
-    periods = changes.withColumn("period_name", standardize_period(F.col("year")))
-    periods = periods.withColumn("fiscal_year", fiscal_year_first4(F.col("period_name")).cast(fact.schema["fiscal_year"].dataType))
+    periods = changes.withColumn("fiscal_year", fiscal_year_first4(F.col("period_name")).cast(fact.schema["fiscal_year"].dataType))
     new = periods.where("fiscal_year IS NOT NULL").select(
         F.col("id").alias("symbol"), "fiscal_year", "period_name", "op", "created",
-        *[F.coalesce(c, F.lit(0)).alias(f"new_{c}") for c in ("revenue", "net_profit")]).dropDuplicates(KEY)
+        *[F.coalesce(c, F.lit(0)).alias(f"new_{c}") for c in ("revenue", "net_profit")])
     both = fact.withColumn("known", F.lit(True)).join(new, KEY, "full").where("(op IS NULL OR op <> 'delete') AND (known OR created)")
     set_ = both.withColumns({c: F.coalesce(f"new_{c}", c).cast(fact.schema[c].dataType) for c in ("revenue", "net_profit")})
     filled = set_.withColumns({c: F.when(F.col("known").isNull() & F.col(c).isNull(), F.lit(0)).otherwise(F.col(c)).cast(fact.schema[c].dataType)
@@ -175,8 +182,8 @@ def apply_change_set(tables: dict[str, DataFrame], requests: DataFrame) -> dict[
     """
     out = dict(tables)
     out["dim_sector"], renamed = changed_sectors(tables["dim_sector"], last_requests(requests, "sector"))
-    out["dim_company"] = changed_companies(tables["dim_company"], last_requests(requests, "company"), renamed)
-    out["fact_profit_loss"] = changed_profit_loss(tables["fact_profit_loss"], last_requests(requests, "profitandloss", "year"))
+    out["dim_company"] = changed_companies(tables["dim_company"], last_requests(requests, "company"), renamed, out["dim_sector"])
+    out["fact_profit_loss"] = changed_profit_loss(tables["fact_profit_loss"], last_requests(requests, "profitandloss", "period_name"))
     for name in [n for n in tables if n.startswith("fact_")]:
         out[name] = out[name].join(out["dim_company"].select("symbol"), "symbol", "left_semi").select(*tables[name].columns)
     gone = last_requests(requests, "health_label").where("op = 'delete'").select(F.col("id").alias("gone"))

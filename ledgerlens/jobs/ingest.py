@@ -103,15 +103,18 @@ def workbook_balance_sheets(fields: DataFrame, companies: DataFrame) -> tuple[Da
 
 
 def workbook_balance_sheet_load(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Workbooks to a fully replaced balance-sheet fact (first record per key, lenient leverage)."""
+    """Workbooks to a fully replaced balance-sheet fact (first record per key, lenient leverage).
+
+    The workbooks take the place of whatever balance sheets the warehouse held.
+    """
     from ..sources.export import write_csv
-    from .load import store_for
+    from .load import by_year, store_for
 
     fields, _ = workbook_fields(spark, source_dir)
     companies = load(spark, source_dir, ("companies",)).company_dimension
     fact, rejects = workbook_balance_sheets(fields, companies)
     store = store_for(spark, source_dir, warehouse_dir)
-    stored = store.replace(fact, "fact_balance_sheet_workbooks")
+    stored = store.replace(by_year(fact), "fact_balance_sheet", partition_by=["fiscal_year"])
     store.replace(rejects, "workbook_rejects")
     write_csv(stored, f"{store.root}/exports/workbook_balance_sheets")
     return stored.select(*BALANCE_SHEET_COLUMNS)

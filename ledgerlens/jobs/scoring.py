@@ -42,8 +42,11 @@ def health_score_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     return scores_of(health_features(spark, source_dir))
 
 
-def health_insights(spark: SparkSession, source_dir: str) -> DataFrame:
-    return S.health_insights(health_features(spark, source_dir))
+def health_insights(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Pros and cons of every company-period; they replace the stored insights."""
+    from .load import store_for
+
+    return store_for(spark, source_dir, warehouse_dir).replace(S.health_insights(health_features(spark, source_dir)), "fact_insights")
 
 
 def run_scoring(p: Panel, store: TableStore, as_of: _dt.datetime) -> DataFrame:

@@ -8,7 +8,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from ledgerlens.jobs import audit, changes, common, market, scoring
+from ledgerlens.jobs import audit, changes, common, ingest, market, scoring
 from ledgerlens.operators.forecast import damped_trend_sse, fit_damped_trend, parameter_grid
 from ledgerlens.sources.csv_export import file_fields
 from ledgerlens.sources.raw import RAW_SCHEMAS
@@ -52,6 +52,29 @@ def test_company_changes_leave_one_row_per_key(spark):
     assert [r[0] for r in out["fact_profit_loss"]] == ["AA", "CC"]
 
 
+def test_companies_move_only_into_sectors_that_exist(spark):
+    out = apply(spark, ("sector", "update", "Banks", "Finance"), ("sector", "delete", "Steel"), ("company", "update", "AA", "A", "steel", "x"),
+                ("company", "update", "CC", "C", " banks", "z"), ("company", "create", "DD", "D", "Nowhere", "w"))
+    assert [(r[0], r[2]) for r in out["dim_company"]] == [("AA", None), ("CC", "Finance"), ("DD", None)]
+
+
+def test_the_last_request_counts_however_its_period_is_written(spark):
+    out = apply(spark, ("profitandloss", "update", "AA", None, None, None, "Mar 2020", Decimal(50), Decimal(5)),
+                ("profitandloss", "update", "AA", None, None, None, "Mar-20", Decimal(70), Decimal(7)))
+    assert [(r[0], r[3]) for r in out["fact_profit_loss"]] == [("AA", 70), ("BB", 100), ("CC", 100)]
+
+
+def test_jobs_replace_their_stored_tables(spark, small_dir, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for name in ("fact_insights", "fact_balance_sheet"):
+        store.replace(spark.range(1), name)
+    insights = scoring.health_insights(spark, small_dir, str(tmp_path)).count()
+    sheets = ingest.workbook_balance_sheet_load(spark, small_dir, str(tmp_path)).count()
+    store = TableStore(spark, str(tmp_path))
+    assert (store.read("fact_insights").count(), store.read("fact_balance_sheet").count()) == (insights, sheets)
+    assert {"rule"} <= set(store.read("fact_insights").columns) and "debt_to_equity" in store.read("fact_balance_sheet").columns
+
+
 def test_fact_and_label_changes(spark):
     out = apply(spark, ("profitandloss", "update", "AA", None, None, None, "Mar-20", Decimal(50), Decimal(5)),
                 ("profitandloss", "delete", "BB", None, None, None, "Mar 2020"), ("profitandloss", "update", "CC", None, None, None, "TTM", Decimal(1), Decimal(1)),
