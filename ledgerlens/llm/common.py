@@ -20,11 +20,23 @@ WORD_BYTES = bytes(
 #: Bytes hashed at once; a longer text goes block by block, so memory stays bounded.
 BLOCK = 1 << 18
 
+#: Bytes of rows in one Arrow batch.
+BATCH_BYTES = 4 << 20
+
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Limits what Spark hands to Python at once to ``BATCH_BYTES``, for the rest of the session.
+
+    By default a batch of long texts takes 64 MB, and several copies of it outside the heap of every executor.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
@@ -35,8 +47,9 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet and read back: computed once, and safe if executors are lost."""
+    bound_batches(df.sparkSession)
     path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -71,6 +84,7 @@ def rows_where(docs: DataFrame, text_col: str, judge: Callable[[], Callable[[byt
         for batch in batches:
             yield pa.array([keeps(text) for text in each_text(batch)], pa.bool_())
 
+    bound_batches(docs.sparkSession)
     return docs.where(judged(F.col(text_col)))
 
 
