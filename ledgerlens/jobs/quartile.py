@@ -51,8 +51,8 @@ def score_and_label(scaled: DataFrame) -> DataFrame:
                + F.lit(wgt["growth"]) * c("revenue_growth")
                + F.lit(wgt["leverage"]) * (c("debt_to_equity") + c("equity_ratio")) / 2
                + F.lit(wgt["cash"]) * c("cash_conversion_ratio"))
-    s = scaled.select(*KEY, overall.alias("overall_score"))
-    q1, q2, q3 = (F.lit(q).cast("double") for q in quantiles(s, "overall_score", [0.25, 0.5, 0.75]))
+    s = scaled.select(*KEY, overall.alias("overall_score")).checkpoint(eager=True)
+    q1, q2, q3 = (F.lit(q).cast("double") for q in quantiles(s, ["overall_score"], [0.25, 0.5, 0.75])["overall_score"])
     o = c("overall_score")
     label = (F.when(o >= q3, F.lit("EXCELLENT")).when(o >= q2, F.lit("GOOD")).when(o >= q1, F.lit("AVERAGE"))
              .otherwise(F.lit("WEAK")))

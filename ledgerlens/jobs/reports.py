@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -11,10 +9,10 @@ from pyspark.sql.types import DecimalType
 from ..functions import ratios as R
 from ..functions.cleaning import clean_symbol, period_order, period_rank_struct_cols
 from ..operators.paging import page
-from ..operators.ranking import top_k, top_k_per_group
+from ..operators.ranking import join_groups, top_k, top_k_per_group, value_positions
 from ..operators.stats import correlation_matrix, profile
 from ..plans.panel import latest_rows
-from ..plans.warehouse import KEY, PROFIT_LOSS
+from ..plans.warehouse import KEY
 from ..sources.raw import read_raw
 from .common import load, panel
 
@@ -278,41 +276,31 @@ def _long(df: DataFrame, metrics: list[str], extra: list[str]) -> DataFrame:
 
 def peer_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """Value, sector mean, average rank and percentile per company and metric in the latest year."""
-    lng = _long(latest_panel(spark, source_dir), PEER_METRICS, ["sector_name"])
+    lng = _long(latest_panel(spark, source_dir), PEER_METRICS, ["sector_name"]).checkpoint(eager=True)
     g = ["sector_name", "metric"]
-    wg = Window.partitionBy(*g)
-    asc = Window.partitionBy(*g).orderBy(F.col("value").asc_nulls_last())
-    desc = Window.partitionBy(*g).orderBy(F.col("value").desc_nulls_last())
-    run = (Window.unboundedPreceding, Window.currentRow)
-    avg_asc = (F.rank().over(asc) + F.count("value").over(asc.rangeBetween(*run))) / 2
-    avg_desc = (F.rank().over(desc) + F.count("value").over(desc.rangeBetween(*run))) / 2
-    is_asc = F.col("metric").isin(*ASCENDING_METRICS)
-    v = F.col("value")
-    out = lng.select(
-        *KEY, "sector_name", "metric", "value",
-        F.avg("value").over(wg).alias("sector_avg"),
-        F.when(v.isNotNull(), F.when(is_asc, avg_asc).otherwise(avg_desc).cast("int")).alias("rank"),
-        F.when(v.isNotNull(), F.lit(100.0) * (F.rank().over(asc) - 1) / F.count(F.lit(1)).over(wg))
-        .alias("percentile"),
-    )
-    return out.select(*KEY, "sector_name", "metric", "value", "sector_avg", "rank", "percentile")
+    sectors = lng.groupBy(*g).agg(F.avg("value").alias("sector_avg"), F.count(F.lit(1)).alias("rows"))
+    ranked = join_groups(join_groups(lng, sectors, g), value_positions(lng, g, "value"), [*g, "value"])
+    c = F.col
+    ahead = F.when(c("metric").isin(*ASCENDING_METRICS), c("below")).otherwise(c("total") - c("below") - c("equal"))
+    return ranked.select(*KEY, "sector_name", "metric", "value", "sector_avg",
+                         (ahead + (c("equal") + 1) / 2).cast("int").alias("rank"),
+                         (F.lit(100.0) * c("below") / c("rows")).alias("percentile"))
 
 
 def peer_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where a company and its sector's mean stand between the sector's least and greatest value."""
     metrics = ["net_profit_margin_pct", "roce_pct", "market_cap"]
-    lng = _long(latest_panel(spark, source_dir), metrics, ["sector_name"])
-    wg = Window.partitionBy("sector_name", "metric")
-    lo, hi, avg = F.min("value").over(wg), F.max("value").over(wg), F.avg("value").over(wg)
-    staged = lng.select(*KEY, "metric", "value", lo.alias("lo"), hi.alias("hi"), avg.alias("avg"))
+    lng = _long(latest_panel(spark, source_dir), metrics, ["sector_name"]).checkpoint(eager=True)
+    g = ["sector_name", "metric"]
+    staged = join_groups(lng, lng.groupBy(*g).agg(F.min("value").alias("lo"), F.max("value").alias("hi"),
+                                                  F.avg("value").alias("avg")), g)
     c = F.col
-    same = c("hi") == c("lo")
-    return staged.select(
-        *KEY, "metric",
-        F.when(c("value").isNull(), F.lit(None).cast("double")).when(same, F.lit(0.5))
-        .otherwise((c("value") - c("lo")) / (c("hi") - c("lo"))).alias("position"),
-        F.when(c("avg").isNull(), F.lit(None).cast("double")).when(same, F.lit(0.5))
-        .otherwise((c("avg") - c("lo")) / (c("hi") - c("lo"))).alias("sector_position"),
-    )
+
+    def position(x: Column) -> Column:
+        return F.when(x.isNull(), F.lit(None).cast("double")).when(c("hi") == c("lo"), F.lit(0.5)).otherwise(
+            (x - c("lo")) / (c("hi") - c("lo")))
+
+    return staged.select(*KEY, "metric", position(c("value")).alias("position"), position(c("avg")).alias("sector_position"))
 
 
 def top_peers_by_market_cap(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
@@ -342,6 +330,3 @@ def clean_statements_export(spark: SparkSession, source_dir: str, out_dir: str |
     target = out_dir or f"{store_for(spark, source_dir, None).root}/exports/clean_profitandloss"
     write_csv(rows, target)
     return rows
-
-
-__all__ = ["reduce", "PROFIT_LOSS"]

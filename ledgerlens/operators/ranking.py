@@ -6,25 +6,63 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def join_groups(df: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """``df`` with the columns of its row in ``groups``, matched by ``keys``; a NULL key matches NULL."""
+    found = groups.withColumnsRenamed({k: f"_key_{k}" for k in keys})
+    same = [df[k].eqNullSafe(found[f"_key_{k}"]) for k in keys]
+    return df.join(found, same or F.lit(True), "left").drop(*[f"_key_{k}" for k in keys])
+
+
+def value_positions(df: DataFrame, group: list[str], value: str) -> DataFrame:
+    """Where each distinct value stands in the order of its group, one row per (group, value).
+
+    ``below`` and ``equal`` count the group's rows with a smaller and with the same value,
+    ``total`` all its rows, ``values_below`` and ``values`` its distinct values. NULL values
+    are left out; a NULL in ``group`` is a group of its own.
+
+    A window over a group would sort a large group in one task. Here equal values are counted
+    first, and the counts are range partitioned, so a large group spans many tasks. Each task
+    sums up its own part; what lies in earlier parts comes from one row per part and group.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # stored, since a part's number must not change when a lost task runs again
+    counts = (df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("equal"))
+              .repartitionByRange(parts, *group, value).withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
+    whole = Window.partitionBy(F.lit(0), *group)
+    earlier = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.groupBy("_part", *group).agg(F.sum("equal").alias("_rows"), F.count(F.lit(1)).alias("_values")).select(
+        "_part", *group,
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_rows_before"),
+        F.coalesce(F.sum("_values").over(earlier), F.lit(0)).alias("_values_before"),
+        F.sum("_rows").over(whole).alias("total"), F.sum("_values").over(whole).alias("values"))
+    here = Window.partitionBy("_part", *group).orderBy(value)
+    local = counts.withColumns({
+        "_below": F.sum("equal").over(here.rowsBetween(Window.unboundedPreceding, 0)) - F.col("equal"),
+        "_values_below": F.row_number().over(here) - 1})
+    return join_groups(local, starts, ["_part", *group]).select(
+        *group, value, (F.col("_rows_before") + F.col("_below")).alias("below"), "equal", "total",
+        (F.col("_values_before") + F.col("_values_below")).alias("values_below"), "values")
+
+
 def average_percent_rank(df: DataFrame, group: list[str], cols: dict[str, str]) -> DataFrame:
     """Percentile rank with ties averaged: mean 1-based rank of the tied rows over the group size.
 
     Values 10, 20, 20, 30 give 0.25, 0.625, 0.625, 1. A NULL value keeps a NULL
-    rank and the denominator counts non-NULL values only. All ranks share one
-    partitioning by ``group``, so the input is shuffled once however many
-    columns are ranked; each ordering adds only a sort.
+    rank and the denominator counts non-NULL values only. All columns are ranked
+    in one pass, with one row per input row and column.
 
     ``cols`` maps an input column to the name of its rank column.
     """
-    out = df
-    wg = Window.partitionBy(*group)
-    for src, dst in cols.items():
-        wo = Window.partitionBy(*group).orderBy(F.col(src).asc_nulls_last())
-        le = F.count(F.col(src)).over(wo.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-        n = F.count(F.col(src)).over(wg)
-        out = out.withColumn(dst, F.when(F.col(src).isNotNull(),
-                                         (F.rank().over(wo) + le).cast("double") / (F.lit(2.0) * n)))
-    return out
+    rows = df.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
+    cells = rows.select("_row", *group, F.explode(F.array(*[
+        F.struct(F.lit(dst).alias("_name"), F.col(src).alias("_value")) for src, dst in cols.items()])).alias("_cell"))
+    cells = cells.select("_row", *group, "_cell.*")
+    at = value_positions(cells, [*group, "_name"], "_value")
+    rank = (2 * F.col("below") + F.col("equal") + 1).cast("double") / (2.0 * F.col("total"))
+    ranks = join_groups(cells.where(F.col("_value").isNotNull()), at, [*group, "_name", "_value"]).groupBy("_row").agg(
+        *[F.max(F.when(F.col("_name") == dst, rank)).alias(dst) for dst in cols.values()])
+    return rows.join(ranks, "_row", "left").drop("_row")
 
 
 def latest_per_key(df: DataFrame, key: list[str], order: list[Column]) -> DataFrame:
@@ -61,37 +99,7 @@ def global_max(df: DataFrame, col: str) -> Column:
 
 
 def dense_rank_desc(df: DataFrame, group: list[str], value: str, rank_col: str) -> DataFrame:
-    """``df`` with the dense rank of ``value`` (largest first) within ``group``; NULL values get NULL.
-
-    A window over a whole group would sort a hot group, or with no group every
-    row, in one task. Instead the distinct (group, value) pairs are range
-    partitioned in rank order, so a large group spans many tasks; each task
-    numbers its own pairs, and a pair's rank is that number plus the count of
-    the group's pairs in earlier partitions. The offsets come from one row per
-    (partition, group) — at most partitions + groups rows — and are joined back
-    as a small table. A NULL group is a group of its own.
-    """
-    spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col(g).asc_nulls_first() for g in group] + [F.col(value).desc()]
-    pairs = (df.where(F.col(value).isNotNull()).select(*group, value).distinct()
-             .repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
-             .checkpoint(eager=True))
-    counts = pairs.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n")).collect()
-    running: dict[tuple, int] = {}
-    offsets = []
-    for r in sorted(counts, key=lambda r: r["_pid"]):
-        g = tuple(r[c] for c in group)
-        offsets.append((r["_pid"], *g, running.get(g, 0)))
-        running[g] = running.get(g, 0) + r["_n"]
-    schema = ", ".join(["_pid int"] + [f"`{c}` {df.schema[c].dataType.simpleString()}" for c in group]
-                       + ["_offset long"])
-    off = spark.createDataFrame(offsets, schema)
-    w = Window.partitionBy("_pid", *group).orderBy(F.col(value).desc())
-    local = pairs.withColumn("_local", F.row_number().over(w))
-    cond = [local["_pid"] == off["_pid"]] + [local[g].eqNullSafe(off[g]) for g in group]
-    ranked = local.join(F.broadcast(off), cond).select(
-        *[local[g].alias(f"_g_{g}") for g in group], local[value].alias("_v"),
-        (local["_local"] + off["_offset"]).cast("int").alias(rank_col))
-    back = [df[g].eqNullSafe(ranked[f"_g_{g}"]) for g in group] + [df[value] == ranked["_v"]]
-    return df.join(ranked, back, "left").drop(*[f"_g_{g}" for g in group], "_v")
+    """``df`` with the dense rank of ``value`` (largest first) within ``group``; NULL values get NULL."""
+    ranks = value_positions(df, group, value).select(
+        *group, value, (F.col("values") - F.col("values_below")).cast("int").alias(rank_col))
+    return join_groups(df, ranks, [*group, value])

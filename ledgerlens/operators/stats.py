@@ -1,17 +1,21 @@
 """Column statistics: profiles, correlations, standardisation, clipping and scaling.
 
-Global statistics are fitted with one single-row aggregate per call: every
-executor combines its partitions into partial buffers and only that one row of
-numbers reaches the driver, whose values are then applied as literals. This
+Global statistics are fitted with aggregates that give a few numbers per column:
+every executor combines its partitions into partial buffers, only those numbers
+reach the driver, and they are then applied as literals. This
 keeps a chain of fitted steps (clip, then scale, then cut) from nesting each
 earlier step's subqueries inside the later ones' plans.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .ranking import value_positions
+
 QUARTILES = [0.25, 0.5, 0.75]
 APPROX_ACCURACY = 10_000
 
@@ -19,14 +23,17 @@ APPROX_ACCURACY = 10_000
 def profile(df: DataFrame, cols: list[str], exact: bool = True) -> DataFrame:
     """Count, NULLs, mean, sample deviation, min, quartiles and max per column.
 
-    Exact quartiles interpolate linearly at p x (n - 1). The approximate form
-    uses ``percentile_approx`` with a rank error below 1 / 10,000 of n, a
-    bounded sketch per partition instead of every distinct value.
+    Exact quartiles interpolate linearly at p x (n - 1), see ``quantiles``. The
+    approximate form uses ``percentile_approx`` with a rank error below 1 / 10,000
+    of n, which reads the rows once and shuffles only a sketch per partition.
     """
+    if exact:
+        df = df.select(*cols).checkpoint(eager=True)
+        found = quantiles(df, cols, QUARTILES)
     aggs = []
     for c in cols:
         x = F.col(c).cast("double")
-        q = (F.percentile(x, QUARTILES) if exact
+        q = (F.array(*[_lit(v) for v in found[c]]) if exact
              else F.percentile_approx(x, QUARTILES, APPROX_ACCURACY))
         aggs += [
             F.count(x).alias(f"{c}__count"),
@@ -126,12 +133,28 @@ def minmax_scale(df: DataFrame, cols: list[str]) -> DataFrame:
                            for i, c in enumerate(cols)})
 
 
-def quantiles(df: DataFrame, col: str, ps: list[float], exact: bool = True) -> list[float | None]:
-    """The ``ps`` quantiles of a column (linear interpolation at p x (n - 1) when exact)."""
-    x = F.col(col).cast("double")
-    agg = F.percentile(x, ps) if exact else F.percentile_approx(x, ps, APPROX_ACCURACY)
-    got = fit_stats(df, {"q": agg})["q"]
-    return list(got) if got is not None else [None] * len(ps)
+def quantiles(df: DataFrame, cols: list[str], ps: list[float]) -> dict[str, list[float | None]]:
+    """The exact ``ps`` quantiles of each column, interpolated linearly at p x (n - 1); None without values.
+
+    The values on either side of each position are looked up among counted, range
+    partitioned values, so no task holds all distinct values of a column.
+    """
+    cells = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("value")) for c in cols])).alias("_c")).select("_c.*")
+    first, last = F.col("below"), F.col("below") + F.col("equal") - 1
+    sides = []
+    for i, p in enumerate(ps):
+        at = F.lit(float(p)) * (F.col("total") - 1)
+        sides += [F.max(F.when(side(at).between(first, last), F.col("value"))).alias(f"{name}{i}")
+                  for name, side in (("lo", F.floor), ("hi", F.ceil))]
+    found = {r["name"]: r for r in
+             value_positions(cells, ["name"], "value").groupBy("name").agg(F.max("total").alias("n"), *sides).collect()}
+
+    def between(r, i: int, p: float) -> float:
+        at, lo, hi = p * (r["n"] - 1), r[f"lo{i}"], r[f"hi{i}"]
+        return lo if lo == hi else (math.ceil(at) - at) * lo + (at - math.floor(at)) * hi
+
+    return {c: [between(found[c], i, p) if c in found else None for i, p in enumerate(ps)] for c in cols}
 
 
 def clip(x: Column, lo: float | None, hi: float | None) -> Column:
@@ -145,29 +168,15 @@ def winsorize_and_scale(df: DataFrame, cols: list[str], lower: float = 0.01, upp
     """Clip each column to its own ``lower``/``upper`` quantiles, then min-max scale the clipped values.
 
     Clipping is monotone, so the clipped minimum and maximum are the clipped raw
-    minimum and maximum: quantiles and extremes come from one aggregate.
+    minimum and maximum, which are the quantiles at 0 and 1.
     """
-    aggs = {}
-    for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
-        aggs[f"q{i}"], aggs[f"lo{i}"], aggs[f"hi{i}"] = F.percentile(x, [lower, upper]), F.min(x), F.max(x)
-    st = fit_stats(df, aggs)
     out = {}
-    for i, c in enumerate(cols):
-        q = st[f"q{i}"]
-        qlo, qhi = (q[0], q[1]) if q is not None else (None, None)
-        lo = None if st[f"lo{i}"] is None else min(max(st[f"lo{i}"], qlo), qhi)
-        hi = None if st[f"hi{i}"] is None else min(max(st[f"hi{i}"], qlo), qhi)
+    for c, (least, qlo, qhi, most) in quantiles(df, cols, [0.0, lower, upper, 1.0]).items():
+        lo, hi = (None, None) if least is None else (min(max(v, qlo), qhi) for v in (least, most))
         out[c] = scaled(clip(F.col(c).cast("double"), qlo, qhi), lo, hi)
     return df.withColumns(out)
 
 
 def winsorize(df: DataFrame, cols: list[str], lower: float = 0.01, upper: float = 0.99) -> DataFrame:
     """Clip each column to its own global ``lower`` and ``upper`` quantiles; NULLs stay NULL."""
-    st = fit_stats(df, {f"q{i}": F.percentile(F.col(c).cast("double"), [lower, upper])
-                        for i, c in enumerate(cols)})
-    out = {}
-    for i, c in enumerate(cols):
-        q = st[f"q{i}"]
-        out[c] = clip(F.col(c).cast("double"), *(q if q is not None else (None, None)))
-    return df.withColumns(out)
+    return df.withColumns({c: clip(F.col(c).cast("double"), *q) for c, q in quantiles(df, cols, [lower, upper]).items()})

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.ratios import debt_to_equity, interest_coverage, percent_of
 from ledgerlens.operators.isolation_forest import average_path, isolation_forest
 from ledgerlens.operators.ranking import average_percent_rank, latest_per_key, top_k, top_k_per_group
-from ledgerlens.operators.stats import correlation_matrix, profile, standardize, winsorize_and_scale
+from ledgerlens.operators.stats import correlation_matrix, profile, quantiles, standardize, winsorize_and_scale
 
 
 def test_average_percent_rank_matches_pandas(spark):
@@ -28,6 +28,26 @@ def test_average_percent_rank_matches_pandas(spark):
         assert (math.isnan(w) and g is None or (g is not None and math.isnan(g))) or abs(w - g) < 1e-12
 
 
+def test_ranks_and_quantiles_of_a_group_over_many_tasks(spark):
+    rng = np.random.default_rng(5)
+    pdf = pd.DataFrame({"g": np.where(rng.random(3000) < 0.9, "hot", "small"), "x": rng.normal(size=3000).round(2),
+                        "y": rng.integers(0, 5, 3000).astype(float), "none": None})
+    pdf.loc[::11, "g"] = None
+    pdf.loc[::7, "x"] = None
+    df = spark.createDataFrame(pdf.astype(object).where(pdf.notna(), None), "g string, x double, y double, none double")
+    df = df.union(df.where("g = 'small'"))
+    got = average_percent_rank(df, ["g"], {"x": "rx", "y": "ry", "none": "rn"}).toPandas()
+    assert len(got) == df.count() and got["rn"].isna().all()
+    for col in ("x", "y"):
+        want = got.fillna({"g": "missing"}).groupby("g")[col].rank(method="average", pct=True)
+        assert np.allclose(got[f"r{col}"], want, equal_nan=True)
+    ps = [0.0, 0.01, 0.25, 0.5, 0.99, 1.0]
+    cuts = quantiles(df, ["x", "y", "none"], ps)
+    assert cuts["none"] == [None] * len(ps)
+    assert all(np.allclose(cuts[c], got[c].quantile(ps)) for c in ("x", "y"))
+    assert quantiles(df.limit(0), ["x"], [0.5]) == {"x": [None]}
+
+
 def test_latest_and_top_k(spark):
     df = spark.createDataFrame([("a", 1, 10), ("a", 3, 30), ("a", 2, 20), ("b", 5, 1), ("b", 5, 1)],
                                "k string, t int, v int")
