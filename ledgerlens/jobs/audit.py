@@ -44,15 +44,20 @@ def restatement_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [restated_amounts(loaded.reasoned(t), t) for t in SPECS])
 
 
-def sector_quarter_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Revenue and net profit per sector and fiscal quarter; the last delivery of a company's quarter counts."""
+def company_quarters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Amounts per company and fiscal quarter, with the company's sector; the last delivery of a quarter counts."""
     companies = load(spark, source_dir, ("companies",)).company_dimension
     lines = with_reasons(clean_statements(read_raw(spark, source_dir, "quarterly_results"), PROFIT_LOSS), companies)
     quarter = F.create_map(*[F.lit(x) for pair in QUARTERS.items() for x in pair])[F.lower(F.substring("period_name", 1, 3))]
     lines = lines.where(F.size("reasons") == 0).withColumn("quarter", quarter).where("quarter IS NOT NULL")
     lines = lines.withColumn("fiscal_year", (F.col("fiscal_year") + F.when(F.col("quarter") < 4, 1).otherwise(0)).cast("int"))
     winners = fill_amounts(last_per_key(lines, ["symbol", "fiscal_year", "quarter"], list(PROFIT_LOSS.amounts)), PROFIT_LOSS)
-    return (winners.join(companies.select("symbol", "sector_name"), "symbol")
+    return winners.join(companies.select("symbol", "sector_name"), "symbol")
+
+
+def sector_quarter_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and net profit per sector and fiscal quarter."""
+    return (company_quarters(spark, source_dir)
             .groupBy(F.coalesce("sector_name", F.lit("Unknown")).alias("sector_name"), "fiscal_year", "quarter")
             .agg(F.sum("revenue").cast("decimal(38,2)").alias("revenue"), F.sum("net_profit").cast("decimal(38,2)").alias("net_profit")))
 

@@ -1,8 +1,8 @@
 """Sector-relative health scoring: features, pillar ranks, scaled score, labels and insights.
 
-Shuffles: one by symbol for the growth windows, one by (sector, period) shared
-by all ten percentile ranks, and a one-row aggregate for the global min and
-max of the weighted sum rather than an unpartitioned window.
+The growth windows shuffle by symbol. All ten percentile ranks are found in one
+pass over counted values, and a one-row aggregate gives the global min and max of
+the weighted sum rather than an unpartitioned window.
 """
 
 from __future__ import annotations
