@@ -3,27 +3,13 @@
 Input is one row per non-empty cell ``(file_name, sheet_row, sheet_col, value,
 is_text)``. The header row of each file is found with two aggregates (cell
 counts per row, then the lowest qualifying row per file) and joined back;
-nothing is pivoted through the driver. ``read_xlsx_cells`` turns ``.xlsx``
-files into the same cell rows with ``zipfile`` and ``xml.etree`` inside
-``mapInPandas`` (one file per record of the binary source).
+nothing is pivoted through the driver.
 """
 
 from __future__ import annotations
 
-import io
-import zipfile
-from xml.etree import ElementTree
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
-
-CELL_SCHEMA = StructType([
-    StructField("file_name", StringType()), StructField("sheet_row", IntegerType()),
-    StructField("sheet_col", IntegerType()), StructField("value", StringType()),
-    StructField("is_text", BooleanType()), StructField("error", StringType()),
-])
 
 
 def strip_ws(c: Column) -> Column:
@@ -67,60 +53,3 @@ def records(fields: DataFrame, columns: list[str]) -> DataFrame:
     """One record per (file, data row) with the requested fields (NULL when absent)."""
     return fields.groupBy("file_name", "sheet_row").agg(
         *[F.max(F.when(F.col("column_name") == c, F.col("value"))).alias(c) for c in columns])
-
-
-def _cell_ref(ref: str) -> tuple[int, int]:
-    col, i = 0, 0
-    while i < len(ref) and ref[i].isalpha():
-        col = col * 26 + (ord(ref[i].upper()) - 64)
-        i += 1
-    return int(ref[i:]) - 1, col - 1
-
-
-def xlsx_cells(name: str, data: bytes) -> list[dict]:
-    """Non-empty cells of the first sheet of one workbook."""
-    ns = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
-    with zipfile.ZipFile(io.BytesIO(data)) as z:
-        shared = []
-        if "xl/sharedStrings.xml" in z.namelist():
-            root = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
-            for si in root.findall("m:si", ns):
-                shared.append("".join(t.text or "" for t in si.iter(f"{{{ns['m']}}}t")))
-        sheets = sorted(n for n in z.namelist() if n.startswith("xl/worksheets/sheet") and n.endswith(".xml"))
-        if not sheets:
-            raise ValueError("workbook has no worksheet")
-        root = ElementTree.fromstring(z.read(sheets[0]))
-    out = []
-    for c in root.iter(f"{{{ns['m']}}}c"):
-        r, col = _cell_ref(c.get("r"))
-        kind = c.get("t")
-        v = c.find("m:v", ns)
-        if kind == "s" and v is not None:
-            value, is_text = shared[int(v.text)], True
-        elif kind == "inlineStr":
-            value, is_text = "".join(t.text or "" for t in c.iter(f"{{{ns['m']}}}t")), True
-        elif v is not None and v.text is not None:
-            value, is_text = v.text, kind == "str"
-        else:
-            continue
-        out.append({"file_name": name, "sheet_row": r, "sheet_col": col, "value": value,
-                    "is_text": is_text, "error": None})
-    return out
-
-
-def read_xlsx_cells(spark: SparkSession, path_glob: str) -> DataFrame:
-    """Cells of many workbooks; an unreadable file gives one error row and no cells."""
-    files = spark.read.format("binaryFile").load(path_glob).select("path", "content")
-
-    def run(batches):
-        for pdf in batches:
-            rows = []
-            for name, data in zip(pdf["path"], pdf["content"]):
-                try:
-                    rows.extend(xlsx_cells(name, bytes(data)))
-                except (zipfile.BadZipFile, ElementTree.ParseError, ValueError, KeyError) as e:
-                    rows.append({"file_name": name, "sheet_row": None, "sheet_col": None, "value": None,
-                                 "is_text": None, "error": f"{type(e).__name__}: {e}"})
-            yield pd.DataFrame(rows, columns=CELL_SCHEMA.fieldNames())
-
-    return files.mapInPandas(run, CELL_SCHEMA)
