@@ -7,15 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..plans.panel import Panel
 from ..plans.warehouse import (
     BALANCE_SHEET, KEY, LINEAGE_ORDER, PROFIT_LOSS, SPECS, WarehouseLoad, clean_statements, fill_amounts, last_per_key, winning_rows,
     with_reasons,
 )
 from ..sources.raw import read_raw
-from .common import ALL_STATEMENTS, file_date, load
+from .common import ALL_STATEMENTS, file_date, load, panel, panel_of
 from .ingest import sql_dump_tables, workbook_balance_sheets, workbook_fields
-from .scoring import features_of, health_score_labels, scores_of
+from .scoring import features_of, scores_of
 
 AUDIT_COLUMNS = ["table_name", *KEY, "item", "source_file", "source_row", "old_value", "new_value"]
 #: Quarter of a fiscal year that ends in March, by the quarter's last month.
@@ -65,8 +64,8 @@ def sector_quarter_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 def statement_search(spark: SparkSession, source_dir: str, symbol: str | None = None, fiscal_year: int | None = None,
                      label: str | None = None) -> DataFrame:
     """Statements with their health scores, by company, fiscal year and label; a filter never changes a value."""
-    facts = load(spark, source_dir, ("companies", "profitandloss")).profit_loss
-    scores = health_score_labels(spark, source_dir).select(*KEY, "score_4dp", "label")
+    whole = panel(spark, source_dir)
+    facts, scores = whole.load.profit_loss, scores_of(features_of(whole)).select(*KEY, "score_4dp", "label")
     if symbol is not None:
         facts = facts.where(F.col("symbol") == symbol.strip().upper())
     if fiscal_year is not None:
@@ -92,7 +91,7 @@ def rescoring_impact(spark: SparkSession, source_dir: str, cutoff: str = "2026-0
     """
     raw, quotes = {t: read_raw(spark, source_dir, t) for t in ALL_STATEMENTS}, read_raw(spark, source_dir, "quotes")
     early = {t: rows.where(file_date() < F.lit(cutoff).cast("date")) for t, rows in raw.items()}
-    before, after = (scores_of(features_of(Panel(WarehouseLoad(tables), quotes))) for tables in (early, raw))
+    before, after = (scores_of(features_of(panel_of(WarehouseLoad(tables), quotes))) for tables in (early, raw))
     return changed_labels(before, after)
 
 

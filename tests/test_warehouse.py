@@ -108,3 +108,19 @@ def test_report_balances_on_odd_tables(spark, odd_dir):
         assert r["rows_read"] == r["exact_copies"] + r["rejected"] + r["superseded"] + r["loaded"]
     pl = l_.profit_loss
     assert pl.count() == pl.select("symbol", "fiscal_year", "period_name").distinct().count()
+
+
+def test_a_filter_on_periods_parses_each_text_a_few_times_at_most(spark):
+    from ledgerlens.plans.warehouse import SPECS, clean_statements
+    from ledgerlens.sources.raw import RAW_SCHEMAS
+
+    lines = clean_statements(spark.createDataFrame([], RAW_SCHEMAS["cashflow"]).repartition(2), SPECS["cashflow"])
+    found = lines.where("period_name IS NOT NULL AND fiscal_year IS NOT NULL")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert all(line.count("regexp_replace") <= 4 for line in plan.split("\n") if "Filter" in line)
+
+
+def test_a_panel_stores_its_profit_and_loss_fact(spark, small_dir):
+    from ledgerlens.jobs.common import panel
+
+    assert panel(spark, small_dir).load.profit_loss.inputFiles() == []
