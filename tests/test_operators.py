@@ -186,3 +186,14 @@ def test_dense_rank_matches_brute_force(spark):
         all_vals = {x[2] for x in rows if x[2] is not None}
         grp_vals = {x[2] for x in rows if x[2] is not None and x[1] == g}
         assert got[i] == (sum(1 for x in all_vals if x > v) + 1, sum(1 for x in grp_vals if x > v) + 1)
+
+
+def test_forecast_search_finds_the_grid_minimum_of_every_series():
+    from ledgerlens.operators.forecast import damped_trend_sse, least_sse, parameter_grid
+
+    grid, rng = parameter_grid(0.05), np.random.default_rng(5)
+    for n in (3, 4, 9):
+        series = np.round(1000 * np.exp(np.cumsum(rng.normal(0.05, 0.3, (300, n)), axis=1)), 2)
+        for y, best in zip(series, least_sse(series, grid, lanes=100), strict=True):
+            sse, _, _ = damped_trend_sse(y, *grid)
+            assert sse[best] <= sse.min() * (1 + 1e-9)
