@@ -197,3 +197,12 @@ def test_forecast_search_finds_the_grid_minimum_of_every_series():
         for y, best in zip(series, least_sse(series, grid, lanes=100), strict=True):
             sse, _, _ = damped_trend_sse(y, *grid)
             assert sse[best] <= sse.min() * (1 + 1e-9)
+
+
+def test_a_path_length_is_looked_up_for_each_row(monkeypatch):
+    from ledgerlens.operators import isolation_forest as forest
+
+    x = np.array([[0.0], [0.0], [10.0]])
+    tree = forest._walkable({"feature": [0, -1, -1], "threshold": [5.0, 0.0, 0.0], "left": [1, -1, -1], "right": [2, -1, -1], "size": [3, 2, 1]})
+    monkeypatch.setattr(forest, "average_path", None)  # only for nodes, before any row is scored
+    assert forest._path_lengths(x, tree).tolist() == [2.0, 2.0, 1.0]
