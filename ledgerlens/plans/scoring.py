@@ -1,7 +1,7 @@
 """Sector-relative health scoring: features, pillar ranks, scaled score, labels and insights.
 
 The growth windows shuffle by symbol. All ten percentile ranks are found in one
-pass over counted values, and a one-row aggregate gives the global min and max of
+pass, and a one-row aggregate gives the global min and max of
 the weighted sum rather than an unpartitioned window.
 """
 

@@ -28,6 +28,20 @@ def test_average_percent_rank_matches_pandas(spark):
         assert (math.isnan(w) and g is None or (g is not None and math.isnan(g))) or abs(w - g) < 1e-12
 
 
+def test_ranks_need_one_pass_unless_a_group_is_too_large_for_a_task(spark):
+    rows = [(i, [None, "a", "b", "b"][i % 4], None if i % 9 == 0 else float(i * 7 % 13) - 6.0) for i in range(400)]
+    df = spark.createDataFrame(rows, "id int, g string, x double").withColumn("none", F.lit(None).cast("double"))
+    cols = {"x": "r", "none": "rn"}
+    whole = average_percent_rank(df, ["g"], cols)
+    assert "Generate" not in whole._jdf.queryExecution().optimizedPlan().toString()  # no row per input row and column
+    pdf = pd.DataFrame(rows, columns=["id", "g", "x"]).fillna({"g": "missing"})
+    want = pdf.groupby("g")["x"].rank(method="average", pct=True)
+    # group b is too large for 150 rows a task, and every group for 10
+    for ranked in (whole, average_percent_rank(df, ["g"], cols, 150), average_percent_rank(df, ["g"], cols, 10)):
+        got = ranked.toPandas().sort_values("id")
+        assert got["rn"].isna().all() and np.allclose(got["r"].astype(float), want, equal_nan=True)
+
+
 def test_ranks_and_quantiles_of_a_group_over_many_tasks(spark):
     rng = np.random.default_rng(5)
     pdf = pd.DataFrame({"g": np.where(rng.random(3000) < 0.9, "hot", "small"), "x": rng.normal(size=3000).round(2),
