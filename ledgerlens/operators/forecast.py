@@ -145,12 +145,13 @@ def forecast_series(df: DataFrame, series: str, year: str, value: str, horizons:
 
     # Each fit costs much CPU on a few bytes of input, so adaptive execution
     # would coalesce the shuffle into very few tasks by size. An explicit
-    # partition count keeps the fits spread over every core. Series of a length
-    # go to a few tasks only, since each task prepares the lengths that it has.
+    # partition count keeps the fits spread over every core. Ranges of lengths give
+    # all tasks as many series, also if most have the same length, and each task
+    # only the few lengths that it has to prepare.
     spark = df.sparkSession
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism * 2)
     points = F.array_sort(F.collect_list(F.struct(F.col(year).alias("year"), F.col(value).cast("double").alias("value"))))
     return (df.groupBy(F.col(series).alias("series")).agg(points.alias("points")).where(F.size("points") >= min_points)
             .select("series", F.element_at("points", -1)["year"].cast("int").alias("last"), F.col("points.value").alias("values"))
-            .repartition(parts, F.size("values"), F.pmod(F.xxhash64("series"), F.lit(max(1, parts // 8))))
+            .repartitionByRange(parts, F.size("values"), F.xxhash64("series"))
             .mapInPandas(fit, FORECAST_SCHEMA))

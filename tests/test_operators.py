@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.ratios import debt_to_equity, interest_coverage, percent_of
+from ledgerlens.operators.forecast import forecast_series
 from ledgerlens.operators.isolation_forest import average_path, isolation_forest
 from ledgerlens.operators.ranking import average_percent_rank, latest_per_key, top_k, top_k_per_group
 from ledgerlens.operators.stats import correlation_matrix, profile, quantiles, standardize, winsorize_and_scale
@@ -220,3 +221,11 @@ def test_a_path_length_is_looked_up_for_each_row(monkeypatch):
     tree = forest._walkable({"feature": [0, -1, -1], "threshold": [5.0, 0.0, 0.0], "left": [1, -1, -1], "right": [2, -1, -1], "size": [3, 2, 1]})
     monkeypatch.setattr(forest, "average_path", None)  # only for nodes, before any row is scored
     assert forest._path_lengths(x, tree).tolist() == [2.0, 2.0, 1.0]
+
+
+def test_series_of_one_length_are_fitted_in_all_tasks(spark):
+    points = spark.range(400).selectExpr("cast(id as string) series", "explode(array(2021, 2022, 2023)) year").selectExpr(
+        "*", "cast(year - 2000 + series as double) value")
+    fitted = forecast_series(points, "series", "year", "value", horizons=1)
+    tasks = [r["count"] for r in fitted.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 400 and max(tasks) <= 100
