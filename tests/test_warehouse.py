@@ -5,6 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.plans.warehouse import WarehouseLoad
 from ledgerlens.sources.raw import RAW_SCHEMAS
@@ -124,3 +125,11 @@ def test_a_panel_stores_its_profit_and_loss_fact(spark, small_dir):
     from ledgerlens.jobs.common import panel
 
     assert panel(spark, small_dir).load.profit_loss.inputFiles() == []
+
+
+def test_one_large_export_is_parsed_by_all_tasks(spark, small_dir):
+    loaded = WarehouseLoad.from_dir(spark, small_dir)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert loaded.raw["cashflow"].rdd.getNumPartitions() == 1
+    used = loaded.clean("cashflow").select(F.spark_partition_id()).distinct().count()
+    assert used == tasks
